@@ -109,17 +109,17 @@ def calendar_parts(d: ColumnOrName) -> dict[str, Column]:
 def elapsed(unit: str, start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole units (``HOUR``, ``DAY``, ...) from ``start`` to ``end``,
     truncated toward zero (negative when ``end`` is earlier)."""
-    return F.timestampdiff(unit.upper(), _col(start), _col(end)).cast("long")
+    return F.timestamp_diff(unit.upper(), _col(start), _col(end)).cast("long")
 
 
 def fractional_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact elapsed hours as a double (microsecond resolution)."""
-    return F.timestampdiff("MICROSECOND", _col(start), _col(end)) / F.lit(3.6e9)
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3.6e9)
 
 
 def fractional_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact elapsed days as a double (microsecond resolution)."""
-    return F.timestampdiff("MICROSECOND", _col(start), _col(end)) / F.lit(8.64e10)
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(8.64e10)
 
 
 def ts_literal(value: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,14 +141,16 @@ def customer_keys(stg: DataFrame, dim_cust: DataFrame) -> DataFrame:
 
 
 def fact_transactions(stg: DataFrame, dim_cust: DataFrame, dim_br: DataFrame, as_of: str,
-                      date_start: str = "2020-01-01", date_end: str = "2030-12-31") -> DataFrame:
+                      date_start: str = "2020-01-01", date_end: str = "2030-12-31",
+                      carry: Sequence[str] = ()) -> DataFrame:
     """One fact row per staged transaction, never dropping one.
 
     Keys: ``customer_sk`` by point-in-time join; ``branch_sk`` by exact
     lookup (broadcast after a size check); ``date_sk`` and ``rate_sk``
     computed from the date and the as-of rate already attached in staging,
     which is the same key the date and rate dimensions hold, without a
-    join.  ``transaction_pk`` hashes the id with the change time."""
+    join.  ``transaction_pk`` hashes the id with the change time.  Staged
+    ``carry`` columns are appended at the end."""
     with_c = customer_keys(stg, dim_cust)
     with_b = lookup_key(with_c, dim_br.where(F.col("branch_sk") != UNKNOWN_SK), "branch_id", "branch_sk")
     return with_b.select(
@@ -172,4 +175,5 @@ def fact_transactions(stg: DataFrame, dim_cust: DataFrame, dim_br: DataFrame, as
         F.col("dq_reason").isNotNull().alias("is_quarantined"),
         "dq_reason",
         ts_literal(as_of).alias("loaded_at"),
+        *carry,
     )

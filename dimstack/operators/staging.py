@@ -89,7 +89,7 @@ def dedup_latest_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_transactions(df: DataFrame) -> DataFrame:
+def type_transactions(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Select and type the contract columns: parsed event and change times,
     the event date, the amount as ``amount_original``, upper-cased currency
     and a boolean fraud flag.  Other text is kept as delivered."""
@@ -112,6 +112,7 @@ def type_transactions(df: DataFrame) -> DataFrame:
         "promo_code",
         "ingestion_ts",
         "source_file",
+        *carry,
     )
 
 
@@ -153,6 +154,7 @@ def stage_transactions(
     rates: DataFrame,
     as_of: str,
     changed_since: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The staged transaction view: dedup, typing, as-of rate, conversion,
     six rule flags and the reason, 27 columns.
@@ -161,14 +163,14 @@ def stage_transactions(
     latest parsed ``updated_at`` is at or after it.  It is applied to the raw
     rows *before* the dedup shuffle; this is exact because the survivor of a
     key always carries the key's greatest parsed ``updated_at``."""
-    src = raw.select(*TRANSACTION_CONTRACT, *LINEAGE)
+    src = raw.select(*TRANSACTION_CONTRACT, *LINEAGE, *carry)
     if changed_since is not None:
         src = src.where(parse_ts("updated_at") >= changed_since)
-    typed = type_transactions(dedup_latest_transactions(src))
+    typed = type_transactions(dedup_latest_transactions(src), carry)
     rated = convert_currency(attach_rates(typed, rates))
     rules = transaction_rules(as_of)
     out = dq_reason(flag_rules(rated, rules), rules)
-    return out.select(*STAGED_TRANSACTION_COLUMNS)
+    return out.select(*STAGED_TRANSACTION_COLUMNS, *carry)
 
 
 def quarantine_rows(stg: DataFrame, as_of: str) -> DataFrame:

@@ -109,6 +109,7 @@ class Warehouse:
         loaded_at: str | None = None,
         dim_customer: DataFrame | None = None,
         dim_branch: DataFrame | None = None,
+        carry: tuple[str, ...] = (),
     ) -> DataFrame:
         stg = self.staged_transactions() if stg is None else stg
         return dims.fact_transactions(
@@ -118,6 +119,7 @@ class Warehouse:
             loaded_at or self.as_of,
             DATE_START,
             DATE_END,
+            carry,
         )
 
     def quarantine(self, stg: DataFrame | None = None, rejected_at: str | None = None) -> DataFrame:

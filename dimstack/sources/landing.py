@@ -15,15 +15,18 @@ everything after the split into fields is native Spark."""
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimstack.sources import csv_split
+from dimstack.sources.csv_split import MalformedFileError
+
+cloudpickle.register_pickle_by_value(csv_split)
+
 # Column types other than text, per entity (only amounts are typed).
 TYPE_OVERRIDES = {"transactions": {"amount": "decimal(18,4)"}}
 
@@ -46,55 +49,6 @@ _HEADER_SCHEMA = T.StructType(
 )
 
 
-class MalformedFileError(ValueError):
-    """A landing file whose records do not match its header."""
-
-
-def _reader(text: str):
-    return csv.reader(io.StringIO(text, newline=""), strict=True)
-
-
-def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths, nos, headers, fields = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                rows = _reader(content or "")
-                header = next(rows, None)
-                if header is None:
-                    continue
-                n = 0
-                for rec in rows:
-                    if not rec:
-                        continue
-                    if len(rec) != len(header):
-                        raise MalformedFileError(
-                            f"{path}: record {n + 1} has {len(rec)} fields, header has {len(header)}"
-                        )
-                    paths.append(path)
-                    nos.append(n)
-                    headers.append(header)
-                    fields.append([v if v != "" else None for v in rec])
-                    n += 1
-            except csv.Error as e:
-                raise MalformedFileError(f"{path}: {e}") from e
-        yield pd.DataFrame({"path": paths, "record_no": nos, "header": headers, "fields": fields})
-
-
-def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths, headers = [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                header = next(_reader(content or ""), None)
-            except csv.Error as e:
-                raise MalformedFileError(f"{path}: {e}") from e
-            if header is not None:
-                paths.append(path)
-                headers.append(header)
-        yield pd.DataFrame({"path": paths, "header": headers})
-
-
 def entity_of(path: Column) -> Column:
     """The entity of a landing path: its file name up to the first ``-`` or
     ``.``."""
@@ -134,7 +88,7 @@ def _re_escape(s: str) -> str:
 
 def landing_headers(files: DataFrame) -> DataFrame:
     """``(path, header)`` of each file."""
-    return files.select("path", "content").mapInPandas(_headers, _HEADER_SCHEMA)
+    return files.select("path", "content").mapInPandas(csv_split.split_headers, _HEADER_SCHEMA)
 
 
 def header_columns(files: DataFrame) -> list[str]:
@@ -147,7 +101,7 @@ def header_columns(files: DataFrame) -> list[str]:
 
 def landing_records(files: DataFrame) -> DataFrame:
     """One row per CSV record: ``(path, record_no, header, fields)``."""
-    return files.select("path", "content").mapInPandas(_split_records, _RECORDS_SCHEMA)
+    return files.select("path", "content").mapInPandas(csv_split.split_records, _RECORDS_SCHEMA)
 
 
 def field(name: str) -> Column:
