@@ -1,5 +1,17 @@
 """SQL restatements of reports, for DuckDB over the same tables (each input
-registered as a view under its table name).  They state what a report
-returns independently of the Spark plan; tests compare the two."""
+registered as a view under its table name).  Each lives in ``sql/`` beside
+the reports as ``<report>.sql`` and states what the report returns
+independently of the Spark plan; tests compare the two."""
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+ORACLE_SQL: dict[str, str] = load_sql()

@@ -404,19 +404,21 @@ def check_row_count_in_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _model_tables(w: Warehouse) -> dict[str, DataFrame]:
-    stg = w.staged_transactions()
+    """Every built model, each stored once so the suite scans stored
+    columns instead of recomputing a model for every test."""
+    stg = w.materialize(w.staged_transactions(), "stg_transactions")
     dim_c = w.dim_customer()
     dim_b = w.dim_branch()
     return {
         "stg_transactions": stg,
-        "stg_customers": w.staged_customers(),
-        "stg_branches": w.staged_branches(),
-        "fact_transactions": w.fact(stg, dim_customer=dim_c, dim_branch=dim_b),
+        "stg_customers": w.materialize(w.staged_customers(), "stg_customers"),
+        "stg_branches": w.materialize(w.staged_branches(), "stg_branches"),
+        "fact_transactions": w.materialize(w.fact(stg, dim_customer=dim_c, dim_branch=dim_b), "fact_transactions"),
         "dim_customer": dim_c,
         "dim_branch": dim_b,
-        "dim_date": w.dim_date(),
-        "dim_exchange_rate": w.dim_exchange_rate(),
-        "transactions_rejected": w.quarantine(stg),
+        "dim_date": w.materialize(w.dim_date(), "dim_date"),
+        "dim_exchange_rate": w.materialize(w.dim_exchange_rate(), "dim_exchange_rate"),
+        "transactions_rejected": w.materialize(w.quarantine(stg), "transactions_rejected"),
     }
 
 

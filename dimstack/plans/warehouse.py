@@ -82,19 +82,42 @@ class Warehouse:
         cols = CUSTOMER_COLUMNS
         hist = empty_history(self.staged_customers(raw), cols)
         if first_run is not None:
+            if first_run >= self.as_of:
+                raise ValueError("snapshot runs must be in increasing time order")
             first = self.staged_customers(self.raw_before(raw, first_run))
             hist = scd2_snapshot(hist, first, "customer_id", CUSTOMER_CHECK_COLS, first_run, cols=cols, check_order=False)
+        # Both run times are known here, so their order is checked above
+        # rather than by reading the history back.
         return scd2_snapshot(
             hist, self.staged_customers(raw), "customer_id", CUSTOMER_CHECK_COLS, self.as_of, cols=cols,
-            check_order=first_run is not None,
+            check_order=False,
         )
 
     # --------------------------------------------------------- dimensions
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once under the shared checkpoint folder and read it
+        back: later plans scan the stored columns instead of recomputing
+        its lineage (and lose nothing if an executor goes away)."""
+        from dimstack.session import scratch_path
+        from dimstack.sources.sinks import publish
+
+        return self.spark.read.parquet(publish(df, scratch_path(self.spark, name)))
+
     def dim_customer(self, history: DataFrame | None = None) -> DataFrame:
-        return dims.dim_customer(self.customer_history() if history is None else history)
+        """The customer dimension, computed once per warehouse and stored
+        (a fact plan refers to it several times)."""
+        if history is not None:
+            return dims.dim_customer(history)
+        if "_dim_customer" not in self.__dict__:
+            self._dim_customer = self.materialize(dims.dim_customer(self.customer_history()), "dim_customer")
+        return self._dim_customer
 
     def dim_branch(self, raw: DataFrame | None = None) -> DataFrame:
-        return dims.dim_branch(self.staged_branches(raw))
+        if raw is not None:
+            return dims.dim_branch(self.staged_branches(raw))
+        if "_dim_branch" not in self.__dict__:
+            self._dim_branch = self.materialize(dims.dim_branch(self.staged_branches()), "dim_branch")
+        return self._dim_branch
 
     def dim_date(self) -> DataFrame:
         return dims.dim_date(self.spark, DATE_START, DATE_END)

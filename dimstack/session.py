@@ -21,6 +21,10 @@ def configure(spark: SparkSession) -> SparkSession:
     for k, v in JOB_CONF.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
+    if spark.sparkContext.master.startswith("local"):
+        # One machine: list partition folders on the driver instead of
+        # launching a listing job with a task per folder.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 
