@@ -48,7 +48,8 @@ def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     n += 1
             except csv.Error as e:
                 raise MalformedFileError(f"{path}: {e}") from e
-        yield pd.DataFrame({"path": paths, "record_no": nos, "header": headers, "fields": fields})
+        if paths:
+            yield pd.DataFrame({"path": paths, "record_no": nos, "header": headers, "fields": fields})
 
 
 def split_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,4 +64,5 @@ def split_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if header is not None:
                 paths.append(path)
                 headers.append(header)
-        yield pd.DataFrame({"path": paths, "header": headers})
+        if paths:
+            yield pd.DataFrame({"path": paths, "header": headers})

@@ -34,3 +34,8 @@ class FileSystem:
         if not self.exists(path):
             return []
         return [str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path)) if s.isDirectory()]
+
+    def list_files(self, path: str) -> list[str]:
+        if not self.exists(path):
+            return []
+        return [str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path)) if s.isFile()]

@@ -69,7 +69,7 @@ def files_of(files: DataFrame, entity: str) -> DataFrame:
 def read_landing_dir(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as ``(path, modified_at, content)``; the
     path is made relative to ``root`` so it matches the stored lineage."""
-    df = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+    df = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     full = F.col("_metadata.file_path")
     base = root.rstrip("/") + "/"
     rel = F.regexp_replace(full, r"^.*?" + _re_escape(base.split("://")[-1].lstrip("/")), "")
@@ -172,7 +172,8 @@ def write_landing(
     columns: Sequence[str],
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write rows as CSV drops ``root/landing/YYYY/MM/DD/<entity>/`` by the
+    """Write rows as CSV drops ``root/landing/YYYY/MM/DD/<entity>/`` (files
+    ``<entity>-<shard>-0000.csv``) by the
     day of ``day_col``: header line, NULL as an empty field, quotes doubled,
     quoting where needed.  Existing day folders are refused unless
     ``overwrite``.  Returns ``(landing_day, records)`` per folder.
@@ -208,5 +209,9 @@ def write_landing(
             fs.rename(t, f"{t}.replaced-{__import__('uuid').uuid4().hex[:10]}")
         fs.mkdirs(t.rsplit("/", 1)[0])
         fs.rename(f"{stage}/__day={d:%Y-%m-%d}", t)
+        # Name the part files as landing files of the entity.
+        parts = sorted(f for f in fs.list_files(t) if f.endswith(".csv"))
+        for i, f in enumerate(parts):
+            fs.rename(f"{t}/{f}", f"{t}/{entity}-{i:03d}-0000.csv")
     fs.delete(stage)
     return counts
