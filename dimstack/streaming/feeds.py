@@ -60,12 +60,17 @@ def run_available(
     def wrapped(df: DataFrame, batch_id: int) -> None:
         process(df, batch_id)
         done["n"] += 1
+        done["last"] = batch_id
         if stop_after is not None and done["n"] >= stop_after:
             done["stopped"] = True
             if fail_after_write:
                 raise StopAfterBatch(f"stopped after batch {batch_id}")
             stop_now.set()
 
+    def committed(q) -> bool:
+        p = q.lastProgress
+        return p is not None and p.get("batchId", -1) >= done["last"]
+
     q = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(wrapped)
@@ -76,6 +81,10 @@ def run_available(
     try:
         while q.isActive:
             if stop_now.wait(0.2):
+                # Stop only once the batch is committed, so a clean stop
+                # never replays it.
+                while q.isActive and not committed(q):
+                    stop_now.wait(0.1)
                 q.stop()
                 break
         q.awaitTermination()
