@@ -10,8 +10,20 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+USES_FACT = "-- uses: fact"
+
+
 def load_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """``<report>.sql`` files; one starting with ``-- uses: fact`` is
+    prefixed with the shared ``_fact_ctes.sql`` building blocks."""
+    prefix = (SQL_DIR / "_fact_ctes.sql").read_text()
+    out = {}
+    for p in sorted(SQL_DIR.glob("*.sql")):
+        if p.stem.startswith("_"):
+            continue
+        text = p.read_text()
+        out[p.stem] = prefix + text if text.startswith(USES_FACT) else text
+    return out
 
 
 ORACLE_SQL: dict[str, str] = load_sql()
