@@ -80,12 +80,19 @@ def dq_reason(df: DataFrame, rules: Sequence[Rule], sep: str = "|", out: str = "
 
 def dedup_latest_transactions(raw: DataFrame) -> DataFrame:
     """One row per ``transaction_id``: greatest parsed ``updated_at`` (an
-    unparsable or NULL time ranks last), then greatest ``ingestion_ts``.
-    Raw columns are returned unchanged."""
+    unparsable or NULL time ranks last), then greatest ``ingestion_ts``;
+    remaining ties keep the row whose contract columns, as text with NULL
+    lowest, are greatest in file order, so the survivor never depends on
+    row order.  Raw columns are returned unchanged."""
+    rest = [c for c in TRANSACTION_CONTRACT if c != "transaction_id"] + ["source_file"]
     return dedup_latest(
         raw,
         "transaction_id",
-        [parse_ts("updated_at").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last()],
+        [
+            parse_ts("updated_at").desc_nulls_last(),
+            F.col("ingestion_ts").desc_nulls_last(),
+            *text_desc_nulls_last([F.col(c) for c in rest]),
+        ],
     )
 
 

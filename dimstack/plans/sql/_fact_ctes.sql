@@ -8,7 +8,12 @@ WITH parsed AS (
 ),
 latest AS (
     SELECT * FROM parsed
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY upd_p DESC NULLS LAST, ingestion_ts DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY upd_p DESC NULLS LAST, ingestion_ts DESC NULLS LAST,
+             customer_id DESC NULLS LAST, branch_id DESC NULLS LAST, transaction_date DESC NULLS LAST,
+             CAST(amount AS VARCHAR) DESC NULLS LAST, payment_method DESC NULLS LAST, transaction_status DESC NULLS LAST,
+             channel DESC NULLS LAST, updated_at DESC NULLS LAST, merchant_category DESC NULLS LAST,
+             device_type DESC NULLS LAST, currency DESC NULLS LAST, fraud_flag DESC NULLS LAST,
+             promo_code DESC NULLS LAST, source_file DESC NULLS LAST) = 1
 ),
 rates AS (SELECT DISTINCT currency, rate_date, rate_to_idr FROM exchange_rates),
 typed AS (SELECT *, upper(currency) AS cur, CAST(ts_p AS DATE) AS tdate FROM latest),

@@ -2,6 +2,7 @@
 Parquet tables."""
 
 import decimal
+import os
 
 import duckdb
 import pytest
@@ -24,18 +25,27 @@ def key(row):
     return [(x is None, str(x)) for x in row]
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_dir):
+    """The small scale, and its copy with NULLs, repeated rows and keys."""
+    folder = f"{data_dir}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is missing")
+    return folder, duck(folder)
+
+
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_report_matches_sql(spark, sf01, duck, name):
-    df = getattr(reports, name)(spark, sf01)
-    rel = duck.execute(ORACLE_SQL[name])
+def test_report_matches_sql(spark, dataset, name):
+    folder, con = dataset
+    df = getattr(reports, name)(spark, folder)
+    rel = con.execute(ORACLE_SQL[name])
     assert df.columns == [d[0] for d in rel.description]
     got = sorted((tuple(norm(x) for x in r) for r in df.collect()), key=key)
     want = sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=key)
