@@ -185,11 +185,13 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str |
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
-    """Put one-row results next to each other (an equi-join on a constant,
-    so each side stays a one-row broadcast)."""
+    """Attach one-row results to ``frames[0]`` (which may be large): an
+    equi-join on a constant key with every later frame broadcast.  Callers
+    pass only global aggregates after the first frame, so each broadcast
+    side is exactly one row."""
     out = frames[0].withColumn("__one", F.lit(1))
     for f in frames[1:]:
-        out = out.join(f.withColumn("__one", F.lit(1)), "__one", "inner")
+        out = out.join(F.broadcast(f.withColumn("__one", F.lit(1))), "__one", "inner")
     return out.drop("__one")
 
 

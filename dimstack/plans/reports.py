@@ -878,7 +878,7 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     dim_c = spark.read.parquet(publish(w.dim_customer(), scratch_path(spark, "stream_dim_customer")))
     dim_b = spark.read.parquet(publish(w.dim_branch(), scratch_path(spark, "stream_dim_branch")))
-    feed = _raw_feed(spark, w)
+    feed = _raw_feed(spark, w, files=4)
     state = scratch_path(spark, "stream_fact")
     fact_upsert(w, feed, scratch_path(spark, "ckpt_fact"), state, dim_c, dim_b, w.raw_transactions.schema)
     return spark.read.parquet(state).select(*FACT_COLUMNS)

@@ -194,7 +194,7 @@ def write_landing(
         raise FileExistsError(f"landing folders already exist: {existing[:3]}")
     stage = f"{root.rstrip('/')}/_staging_{entity}_{__import__('uuid').uuid4().hex[:10]}"
     (
-        data.repartition("__day")
+        data.hint("rebalance", "__day")
         .write.partitionBy("__day")
         .option("header", "true")
         .option("escape", '"')

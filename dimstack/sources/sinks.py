@@ -30,15 +30,15 @@ def write_partitioned(
     ``part_expr`` when given; NULL gets its own folder), rows sorted within
     each folder by ``cluster_by`` so Parquet statistics skip row groups.
 
-    Range partitioning on ``(part_col, *cluster_by)`` gives every task a
-    contiguous slice: a large day is split over several tasks by its
-    cluster keys instead of landing in one, and each task writes few
-    folders, so files stay large."""
+    The rows are rebalanced by ``part_col`` (a hash shuffle that adaptive
+    execution splits where one value is large and merges where values are
+    small), so a heavy day is written by several tasks and light days share
+    one, without a sampling pass over the input."""
     if part_expr is not None:
         df = df.withColumn(part_col, part_expr)
     keys = [part_col, *cluster_by]
     (
-        df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
+        df.hint("rebalance", part_col)
         .sortWithinPartitions(*keys)
         .write.mode(mode)
         .partitionBy(part_col)
