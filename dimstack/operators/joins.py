@@ -242,3 +242,15 @@ def join_ambiguity(
     return j.select(fact_id, key, *[o for _, o in attrs]).orderBy(
         F.col(order_by).desc(), F.col(fact_id).asc(), F.col(key).asc()
     ).limit(limit)
+
+
+def unknown_member_audit(raw: DataFrame, fact: DataFrame, key: str = "transaction_id",
+                         sks: Sequence[str] = ("customer_sk", "branch_sk", "date_sk", "rate_sk"), unknown: int = -1) -> DataFrame:
+    """Distinct source keys beside fact rows and, per dimension key, the
+    fact rows that resolved to the unknown member."""
+    src = raw.agg(F.count_distinct(key).alias("source_unique_tx"))
+    f = fact.agg(
+        F.count(F.lit(1)).alias("fixed_row_count"),
+        *[F.count_if(F.col(sk) == unknown).alias(f"unknown_{sk.removesuffix('_sk')}") for sk in sks],
+    )
+    return side_by_side(src, f)

@@ -157,10 +157,7 @@ def dq_summary(rejected: DataFrame, reason_col: str = "dq_reason", ts_col: str =
         F.max("d").alias("last_seen"),
         F.count_distinct("d").alias("days_seen"),
     )
-    total = F.sum("occurrences").over(Window.partitionBy())
-    return agg.withColumn("pct_of_total", F.try_divide(F.col("occurrences").cast("double"), total.cast("double"))).orderBy(
-        F.col("occurrences").desc(), "reason"
-    )
+    return share_of_total(agg, "occurrences", "pct_of_total").orderBy(F.col("occurrences").desc(), "reason")
 
 
 def layer_row_audit(layers: Sequence[tuple[str, DataFrame]]) -> DataFrame:
@@ -235,3 +232,10 @@ def recent_load_gap(raw_ids: DataFrame, fact: DataFrame, as_of: str, hours: int
     r = raw_ids.where(F.col("updated_at") >= cutoff).agg(F.count_distinct("transaction_id").alias("raw_recent_tx"))
     m = fact.where(F.col("updated_at") >= cutoff).agg(F.count(F.lit(1)).alias("mart_recent_tx"))
     return side_by_side(r, m)
+
+
+def share_of_total(df: DataFrame, measure: str, out: str = "share") -> DataFrame:
+    """Each row's fraction of the column total (0 to 1) over an already
+    aggregated, small result; NULL when the total is 0."""
+    total = F.sum(measure).over(Window.partitionBy())
+    return df.withColumn(out, F.try_divide(F.col(measure).cast("double"), total.cast("double")))

@@ -575,15 +575,10 @@ def join_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_member_audit(spark: SparkSession, folder: str) -> DataFrame:
-    w, fact = _built(spark, folder)
-    from dimstack.operators.joins import side_by_side
+    from dimstack.operators.joins import unknown_member_audit as _audit
 
-    src = w.raw_transactions.agg(F.count_distinct("transaction_id").alias("source_unique_tx"))
-    f = fact.agg(
-        F.count(F.lit(1)).alias("fixed_row_count"),
-        *[F.count_if(F.col(f"{k}_sk") == -1).alias(f"unknown_{k}") for k in ("customer", "branch", "date", "rate")],
-    )
-    return side_by_side(src, f)
+    w, fact = _built(spark, folder)
+    return _audit(w.raw_transactions, fact)
 
 
 # =============================================================== profiling
@@ -898,3 +893,53 @@ def stream_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     feed = _raw_feed(spark, w)
     return rule_failures(w, feed, scratch_path(spark, "ckpt_rules"), scratch_path(spark, "rule_failures"), w.raw_transactions.schema)
+
+
+# ========================================================= further reports
+
+
+AGE_BANDS = [(1, "0-1d"), (7, "2-7d"), (30, "8-30d"), (90, "31-90d")]
+
+
+def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined fact rows per reason tag and age band (days from the
+    event date to today), with the oldest event: which rule failures stay
+    unresolved longest."""
+    from dimstack.functions.columns import explode_tags
+
+    fact = _fact(_wh(spark, folder)).where("is_quarantined")
+    age = F.datediff(F.to_date(ts_literal(AS_OF)), F.to_date("transaction_ts"))
+    band = F.when(age.isNull(), "unknown")
+    for upper, name in AGE_BANDS:
+        band = band.when(age <= upper, name)
+    band = band.otherwise(">90d")
+    tagged = fact.select(explode_tags("dq_reason").alias("reason"), band.alias("age_band"), "transaction_ts")
+    return tagged.where(F.col("reason") != "").groupBy("reason", "age_band").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("transaction_ts").alias("oldest_transaction_ts")
+    )
+
+
+def snapshot_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer snapshot run of the replayed history: versions opened,
+    versions closed, customers seen for the first time and customers whose
+    checked attributes changed."""
+    from pyspark.sql import Window
+
+    hist = replay_customer_snapshots(spark, folder)
+    first = F.min("valid_from").over(Window.partitionBy("customer_id"))
+    opened = hist.withColumn("__new", F.col("valid_from") == first).groupBy(F.col("valid_from").alias("run_ts")).agg(
+        F.count(F.lit(1)).alias("versions_opened"),
+        F.count_if("__new").alias("new_customers"),
+        F.count_if(~F.col("__new")).alias("changed_customers"),
+    )
+    closed = hist.where(F.col("valid_to").isNotNull()).groupBy(F.col("valid_to").alias("run_ts")).agg(
+        F.count(F.lit(1)).alias("versions_closed")
+    )
+    j = opened.join(closed, "run_ts", "full")
+    return j.select(
+        "run_ts",
+        F.coalesce("versions_opened", F.lit(0)).alias("versions_opened"),
+        F.coalesce("versions_closed", F.lit(0)).alias("versions_closed"),
+        F.coalesce("new_customers", F.lit(0)).alias("new_customers"),
+        F.coalesce("changed_customers", F.lit(0)).alias("changed_customers"),
+    )

@@ -70,3 +70,9 @@ def append_raw(batch: DataFrame, target_path: str) -> None:
     """Append a stamped batch to a raw Parquet table by column name; new
     columns are merged into the table schema on read (``mergeSchema``)."""
     batch.write.mode("append").parquet(target_path)
+
+
+def load_seed(spark, path: str, schema: str | T.StructType) -> DataFrame:
+    """A typed reference table from a CSV seed with a header (declared
+    schema, never inferred)."""
+    return spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(path)
