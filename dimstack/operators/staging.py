@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstack.functions.columns import (
-    date_literal,
     like_contains,
     parse_date,
     parse_ts,
@@ -303,5 +302,5 @@ __all__ = [
     "Rule", "transaction_rules", "flag_rules", "dq_reason", "dedup_latest_transactions",
     "type_transactions", "attach_rates", "convert_currency", "stage_transactions",
     "quarantine_rows", "dedup_customers", "type_customers", "stage_customers",
-    "flag_name_mismatch", "stage_branches", "date_literal",
+    "flag_name_mismatch", "stage_branches",
 ]

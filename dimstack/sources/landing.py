@@ -215,3 +215,10 @@ def write_landing(
             fs.rename(f"{t}/{f}", f"{t}/{entity}-{i:03d}-0000.csv")
     fs.delete(stage)
     return counts
+
+
+__all__ = [
+    "MalformedFileError", "TYPE_OVERRIDES", "ENTITY_TABLES", "entity_of", "day_of", "files_of", "read_landing_dir",
+    "landing_headers", "header_columns", "landing_records", "field", "read_landing", "conform_to_contract",
+    "missing_header_columns", "write_landing",
+]

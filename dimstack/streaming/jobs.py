@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimstack.functions.columns import parse_ts
 from dimstack.operators import dimensions as dims
 from dimstack.operators.staging import (
     flag_rules,
@@ -192,4 +191,4 @@ def rule_failures(w: Warehouse, feed: str, checkpoint: str, out: str, raw_schema
     return spark.read.parquet(out)
 
 
-__all__ = ["landing_ingest", "ingested_rows", "fact_upsert", "daily_arrivals", "rule_failures", "parse_ts"]
+__all__ = ["landing_ingest", "ingested_rows", "fact_upsert", "daily_arrivals", "rule_failures"]
