@@ -128,17 +128,23 @@ def point_in_time_join(
     valid_to: str,
     value_cols: Sequence[str],
     defaults: dict[str, object] | None = None,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left interval join of ``facts`` to the version valid at ``ts``:
     ``valid_from <= ts < valid_to`` (a NULL end is open); among overlapping
     versions the greatest ``valid_from`` wins; a miss gets ``defaults``.
 
-    The equi-key keeps this a hash or sort-merge join; a key holding a large
-    share of the facts is split by adaptive skew handling."""
+    When the dimension has at most ``max_broadcast_rows / 2`` versions (so
+    at most ``max_broadcast_rows`` segments; checked by a bounded count),
+    the segments are broadcast and the facts are not shuffled at all.  A
+    larger dimension gives a sort-merge join on the key, where a key
+    holding a large share of the facts is split by adaptive skew handling."""
     segs = disjoint_versions(dim, key, valid_from, valid_to, value_cols)
     s = segs.select(
         F.col(key).alias("__pkey"), "seg_start", "seg_end", *[F.col(c).alias(f"__v_{c}") for c in value_cols]
     )
+    if has_at_most(dim, max_broadcast_rows // 2):
+        s = F.broadcast(s)
     j = facts.join(
         s,
         (facts[key] == s["__pkey"])

@@ -57,6 +57,8 @@ def test_point_in_time_matches_brute_force(spark):
     d = spark.createDataFrame(dims, "k string, sk long, vf timestamp_ntz, vt timestamp_ntz")
     f = spark.createDataFrame(facts, "id int, k string, ts timestamp_ntz")
     got = {r.id: r.sk for r in J.point_in_time_join(f, d, "k", "ts", "vf", "vt", ["sk"], {"sk": -1}).collect()}
+    shuffled = {r.id: r.sk for r in J.point_in_time_join(f, d, "k", "ts", "vf", "vt", ["sk"], {"sk": -1}, max_broadcast_rows=0).collect()}
+    assert got == shuffled
     for i, k, ts in facts:
         cands = [x for x in dims if x[0] == k and x[2] <= ts and (x[3] is None or ts < x[3])]
         want = max(cands, key=lambda x: (x[2], x[1]))[1] if cands else -1
