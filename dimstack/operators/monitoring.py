@@ -239,3 +239,16 @@ def share_of_total(df: DataFrame, measure: str, out: str = "share") -> DataFrame
     aggregated, small result; NULL when the total is 0."""
     total = F.sum(measure).over(Window.partitionBy())
     return df.withColumn(out, F.try_divide(F.col(measure).cast("double"), total.cast("double")))
+
+
+RUN_RESULTS_SCHEMA = (
+    "invocation_id string, generated_at timestamp_ntz, "
+    "results array<struct<unique_id:string,status:string,execution_time:double>>"
+)
+
+
+def read_run_results(spark, paths) -> DataFrame:
+    """Build result files (one JSON document per build, as written by the
+    build tool) as a table for :func:`run_status`; a file that cannot be
+    read as that schema yields a NULL result list, i.e. ``unknown``."""
+    return spark.read.schema(RUN_RESULTS_SCHEMA).option("multiLine", "true").option("mode", "PERMISSIVE").json(paths)

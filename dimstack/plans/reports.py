@@ -253,7 +253,8 @@ def _incremental_fact(spark: SparkSession, w: Warehouse, extra_cols: tuple[str,
     from dimstack.operators.staging import stage_transactions as _stage
 
     stg = _stage(raw, w.rates, AS_OF, changed_since=bound, carry=extra_cols)
-    source = w.fact(stg, carry=extra_cols)
+    # The delta is stored once: the merge reads it for its key check and its rows.
+    source = w.materialize(w.fact(stg, carry=extra_cols), "fact_delta")
     if extra_cols:
         return target, _merge_new_columns(target, source, "transaction_id")
     return target, merge_upsert(target, source, "transaction_id")
@@ -274,7 +275,7 @@ def merge_new_columns(spark: SparkSession, folder: str) -> DataFrame:
 def merge_if_newer_recovery(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     target = _persist(spark, _target_fact(w), "fact_target", "tx_day", F.to_date("transaction_ts")).select(*FACT_COLUMNS)
-    source = w.fact(w.staged_transactions(_ingested_raw(w)))
+    source = w.materialize(w.fact(w.staged_transactions(_ingested_raw(w))), "fact_source")
     merged = merge_if_newer(target, source, "transaction_id", "updated_at")
     return _persist(spark, merged, "fact_recovered", "tx_day", F.to_date("transaction_ts")).select(*FACT_COLUMNS)
 
@@ -289,7 +290,7 @@ def _merged_quarantine(spark: SparkSession, w: Warehouse) -> DataFrame:
     bound = lookback_bound(watermark(target), LOOKBACK_DAYS)
     from dimstack.operators.staging import stage_transactions as _stage
 
-    src = w.quarantine(_stage(_ingested_raw(w), w.rates, AS_OF, changed_since=bound))
+    src = w.materialize(w.quarantine(_stage(_ingested_raw(w), w.rates, AS_OF, changed_since=bound)), "quarantine_delta")
     merged = merge_upsert(target, src, "transaction_id")
     return _persist(spark, merged, "quarantine_merged", "rejected_day", F.to_date("rejected_at")).drop("rejected_day")
 

@@ -137,8 +137,17 @@ def daily_arrivals(w: Warehouse, feed: str, checkpoint: str, out: str, raw_schem
     NULL amount, and distinct ids (a streaming de-duplication on
     ``(day, transaction_id)`` ahead of the count).  The window aggregates
     live in the checkpointed state store; each batch rewrites the (small)
-    result table whole."""
+    result table whole.
+
+    The de-duplication keeps one state entry per (day, id) and no rows are
+    dropped as late, so counts stay exact; the state lives in RocksDB
+    (off-heap, spilled to local disk and checkpointed) rather than on the
+    executor heap."""
     spark = w.spark
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
     day = F.window("ingestion_ts", "1 day")
 
     def counts_stream():

@@ -66,3 +66,19 @@ def test_dq_summary_shares(spark):
     )
     got = {r.reason: (r.occurrences, r.days_seen, round(r.pct_of_total, 4)) for r in M.dq_summary(rej).collect()}
     assert got == {"a": (3, 2, 0.75), "b": (1, 1, 0.25)}
+
+
+def test_run_results_files(spark, tmp_path):
+    import json
+
+    # Made-up build result documents for the test.
+    docs = {
+        "a.json": {"invocation_id": "a", "generated_at": "2026-06-02T01:00:00", "results": [{"unique_id": "m", "status": "error", "execution_time": 1.0}]},
+        "b.json": {"invocation_id": "b", "generated_at": "2026-06-03T01:00:00", "results": [{"unique_id": "m", "status": "success", "execution_time": 2.0}]},
+    }
+    for name, doc in docs.items():
+        (tmp_path / name).write_text(json.dumps(doc))
+    df = M.read_run_results(spark, str(tmp_path))
+    got = {r.invocation_id: r.run_status for r in M.run_status(df).collect()}
+    assert got == {"a": "failed", "b": "success"}
+    assert M.latest_run_status(df).collect()[0].run_status == "success"
