@@ -203,18 +203,22 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 
 def join_fanout_audit(facts: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Size of the naive inner join of ``facts`` to each dimension on its
-    key, without materialising it: each dimension is reduced to a per-key
-    row count, joined with a left join, and the product of the counts (0
-    for a miss) is summed in the same pass that counts the facts.  Returns
-    ``raw_transactions``, ``after_inner_join`` and ``net_delta``."""
-    j = facts
-    mult = F.lit(1).cast("long")
+    key, without materialising it.  The facts are first counted per
+    combination of join keys and each dimension per key (partial
+    aggregates, so a key holding a large share of the rows shrinks to one
+    row per task before any shuffle); the key combinations are then
+    left-joined to the dimension counts and the products of the counts (0
+    for a miss) are summed.  Returns ``raw_transactions``,
+    ``after_inner_join`` and ``net_delta``."""
+    keys = [key for _, key in dims]
+    j = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__facts"))
+    mult = F.col("__facts")
     for i, (dim, key) in enumerate(dims):
         cnt = dim.groupBy(F.col(key).alias(f"__k{i}")).agg(F.count(F.lit(1)).alias(f"__n{i}"))
         j = j.join(cnt, j[key] == cnt[f"__k{i}"], "left")
         mult = mult * F.coalesce(F.col(f"__n{i}"), F.lit(0))
     return j.agg(
-        F.count(F.lit(1)).alias("raw_transactions"),
+        F.coalesce(F.sum("__facts"), F.lit(0)).cast("long").alias("raw_transactions"),
         F.coalesce(F.sum(mult), F.lit(0)).cast("long").alias("after_inner_join"),
     ).select(
         "raw_transactions", "after_inner_join", (F.col("after_inner_join") - F.col("raw_transactions")).alias("net_delta")
