@@ -101,3 +101,41 @@ def test_branch_latest_delivery_wins(spark):
     assert len(out) == 1
     r = out[0]
     assert (r.manager_name, r.branch_status, r.region, r.opening_date, r.branch_name_city_mismatch) == ("New", "INACTIVE", "WEST", None, False)
+
+
+def test_rules_match_a_python_restatement_on_random_rows(spark):
+    from decimal import Decimal
+
+    rnd = random.Random(11)
+    amounts = [None, "-5", "0", "12.5", "-0.0001"]
+    statuses = ["SUCCESS", "success", "FAILED", None]
+    custs = ["C99999", "C1", None, " C99999"]
+    branches = ["B999", "b999", "B001", None]
+    dates = ["2026-06-03 23:59:59", "2026-06-04 00:00:00", "2026-02-30 00:00:00", "2026-06-04", None, "2025-01-01 00:00:00"]
+    rows = [tx(f"T{i}", amount=rnd.choice(amounts), status=rnd.choice(statuses), cust=rnd.choice(custs),
+               branch=rnd.choice(branches), date=rnd.choice(dates)) for i in range(300)]
+    out = {r.transaction_id: r.dq_reason for r in S.stage_transactions(spark.createDataFrame(rows, RAW_T), rates(spark), AS_OF).collect()}
+
+    def parse(s):
+        try:
+            return dt.datetime.strptime(s.strip(), "%Y-%m-%d %H:%M:%S")
+        except (AttributeError, ValueError):
+            return None
+
+    for r in rows:
+        tid, cust, branch, date, amount, status = r[0], r[1], r[2], r[3], r[4], r[6]
+        ts = parse(date)
+        tags = []
+        if amount is None:
+            tags.append("null_amount")
+        if amount is not None and amount < 0:
+            tags.append("negative_amount")
+        if ts is not None and ts.date() > dt.date(2026, 6, 3):
+            tags.append("future_date")
+        if cust == "C99999":
+            tags.append("broken_fk_customer")
+        if branch == "B999":
+            tags.append("broken_fk_branch")
+        if status == "SUCCESS" and amount is not None and amount < Decimal(0):
+            tags.append("status_amount_conflict")
+        assert out[tid] == ("|".join(tags) or None), r
