@@ -20,6 +20,7 @@ from dimstack.plans.warehouse import DATE_END, DATE_START, Warehouse
 from dimstack.sources import landing
 from dimstack.sources.fs import FileSystem
 from dimstack.sources.raw import evolve_schema, skip_loaded_files, stamp_lineage
+from dimstack.session import cut_lineage
 from dimstack.sources.sinks import publish
 
 
@@ -54,7 +55,7 @@ def load_files(store: RawStore, entity: str, files: DataFrame) -> DataFrame:
     this load appended (read back from storage)."""
     w = store.w
     new = skip_loaded_files(landing.files_of(files, entity), {entity: store.table(entity)}).drop("entity")
-    new = new.select("path", "content").checkpoint(eager=True)
+    new = cut_lineage(new.select("path", "content"))
     if new.isEmpty():
         return _empty_like(store, entity)
     parsed = landing.read_landing(new, type_overrides=landing.TYPE_OVERRIDES.get(entity, {}))

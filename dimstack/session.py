@@ -52,18 +52,28 @@ def shared_dir(spark: SparkSession) -> str:
     from the session (``spark.checkpoint.dir`` or the context's checkpoint
     directory).  Only a local-mode session without one gets a fresh
     folder of its own, since there every executor shares the machine."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         import tempfile
 
         d = tempfile.mkdtemp(prefix="dimstack-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir() or d
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() uses the context's folder: point it at the
+        # same shared place.
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder (a reliable
+    checkpoint: it survives the loss of executors) and continue from it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/dimstack/{name}-{uuid.uuid4().hex[:12]}"

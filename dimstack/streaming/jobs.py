@@ -19,6 +19,7 @@ from dimstack.operators.staging import (
     type_transactions,
 )
 from dimstack.plans.warehouse import DATE_END, DATE_START, Warehouse
+from dimstack.session import cut_lineage
 from dimstack.sources import landing
 from dimstack.sources.fs import FileSystem
 from dimstack.sources.raw import loaded_paths, stamp_lineage
@@ -59,7 +60,7 @@ def landing_ingest(
             earlier = read_batches(spark, out_root).where(F.col("batch_id") < batch_id)
             loaded = loaded.unionByName(loaded_paths(earlier))
         new = files.join(loaded, files["path"] == loaded["__loaded"], "left_anti").dropDuplicates(["path"])
-        new = new.checkpoint(eager=True)
+        new = cut_lineage(new)
         parsed = landing.read_landing(new, type_overrides=landing.TYPE_OVERRIDES.get(entity, {}))
         write_batch(stamp_lineage(parsed, w.as_of), out_root, batch_id)
 
@@ -108,7 +109,7 @@ def fact_upsert(
         stg = stage_transactions(batch, w.rates, w.as_of)
         rows = dims.fact_transactions(stg, dim_customer, dim_branch, w.as_of, DATE_START, DATE_END, carry=("ingestion_ts",))
         rows = rows.withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int"))
-        rows = rows.checkpoint(eager=True)
+        rows = cut_lineage(rows)
         touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -118,7 +119,7 @@ def fact_upsert(
             merged = stored.unionByName(rows)
         w_id = Window.partitionBy("transaction_id").orderBy(*_rank_order())
         merged = merged.withColumn("__r", F.row_number().over(w_id)).where("__r = 1").drop("__r")
-        merged = merged.checkpoint(eager=True)
+        merged = cut_lineage(merged)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
