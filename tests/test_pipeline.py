@@ -87,3 +87,18 @@ def test_incremental_merge_equals_full_build_for_changed_rows(spark, sf001):
     assert fresh.count() > 0
     assert fresh.exceptAll(full.select(*cols)).count() == 0
     assert merged.count() == merged.select("transaction_id").distinct().count()
+
+
+def test_day_bounded_reads_prune_partitions(spark, sf001, tmp_path):
+    from dimstack.sources.sinks import publish
+
+    w = Warehouse(spark, sf001)
+    path = publish(w.fact(), str(tmp_path / "fact"), "tx_day", F.to_date("transaction_ts"), ["customer_sk", "branch_sk"])
+    day = spark.read.parquet(path).where(F.col("tx_day") == F.lit("2026-06-01").cast("date"))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(tx_day" in plan
+    want = w.fact().where(F.to_date("transaction_ts") == F.lit("2026-06-01").cast("date")).count()
+    assert day.count() == want > 0
+    # rows inside a day folder are sorted by the cluster keys
+    keys = [(r.customer_sk, r.branch_sk) for r in day.select("customer_sk", "branch_sk").collect()]
+    assert keys == sorted(keys)
