@@ -104,3 +104,43 @@ def test_write_landing_csv_counts_every_raw_row(spark, sf001):
     counts = R.write_landing_csv(spark, sf001)
     raw = spark.read.parquet(f"{sf001}/raw_transactions.parquet")
     assert counts.agg(F.sum("records")).collect()[0][0] == raw.count()
+
+
+def lenient(s):
+    """Python reading of the lenient time forms the profiler accepts."""
+    import datetime as dt
+
+    if s is None:
+        return None
+    s = s.strip()
+    forms = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S.%f",
+             "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M", "%Y-%m-%d", "%d/%m/%Y %H:%M", "%d/%m/%Y"]
+    for f in forms:
+        try:
+            return dt.datetime.strptime(s, f)
+        except ValueError:
+            continue
+    return None
+
+
+def test_profile_lag_and_future_dates_match_python(spark, data_dir):
+    import datetime as dt
+
+    folder = f"{data_dir}/odd"
+    raw = spark.read.parquet(f"{folder}/raw_transactions.parquet").select("transaction_date", "updated_at").collect()
+    lags = []
+    for r in raw:
+        a, b = lenient(r.transaction_date), lenient(r.updated_at)
+        if a is not None and b is not None:
+            lags.append((b - a).total_seconds() / 86400)
+    p = R.profile_lag(spark, folder).collect()[0]
+    assert p.rows_measured == len(lags) and p.rows_over_1_day == sum(x > 1 for x in lags)
+    assert math.isclose(p.mean_lag_days, sum(lags) / len(lags), rel_tol=1e-9)
+    assert math.isclose(p.min_lag_days, min(lags)) and math.isclose(p.max_lag_days, max(lags))
+    ref = dt.datetime(2026, 6, 3, 12)
+    fut = {r.column_name: r for r in R.profile_future_dates(spark, folder).collect()}
+    for col in ["transaction_date", "updated_at"]:
+        vals = [lenient(getattr(r, col)) for r in raw]
+        vals = [v for v in vals if v is not None]
+        assert fut[col].future_rows == sum(v > ref for v in vals)
+        assert fut[col].max_value == max(vals)
