@@ -77,7 +77,9 @@ BUCKETS = 16
 
 
 def _rank_order():
-    return [F.col("updated_at").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last()]
+    # Later change time wins, then later load; the row key breaks any
+    # remaining tie so a replayed batch keeps the same row.
+    return [F.col("updated_at").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last(), F.col("transaction_pk").desc()]
 
 
 def fact_upsert(
