@@ -102,3 +102,14 @@ def test_day_bounded_reads_prune_partitions(spark, sf001, tmp_path):
     # rows inside a day folder are sorted by the cluster keys
     keys = [(r.customer_sk, r.branch_sk) for r in day.select("customer_sk", "branch_sk").collect()]
     assert keys == sorted(keys)
+
+
+def test_replayed_days_change_nothing_already_loaded(spark, sf001):
+    rows = R.replay_daily_builds(spark, sf001).collect()
+    by_day = {r.replay_day: r for r in rows}
+    repeat = by_day[None]
+    assert repeat.files_loaded == 0 and repeat.rows_appended == 0
+    days = [r for r in rows if r.replay_day is not None]
+    # the re-delivered day was already loaded; only the new drop appends
+    assert [r.files_loaded > 0 for r in sorted(days, key=lambda r: r.replay_day)] == [False, True]
+    assert len({r.fact_rows for r in rows if r.replay_day is None or r.files_loaded > 0}) == 1
