@@ -135,47 +135,70 @@ def fact_upsert(
 # -------------------------------------------------------------------- counts
 
 
-def daily_arrivals(w: Warehouse, feed: str, checkpoint: str, out: str, raw_schema, files_per_batch: int = 2) -> DataFrame:
+def daily_arrivals(
+    w: Warehouse,
+    feed: str,
+    checkpoint: str,
+    out: str,
+    raw_schema,
+    files_per_batch: int = 2,
+    lateness: str | None = None,
+) -> DataFrame:
     """One-day tumbling windows on ``ingestion_ts``: all rows, rows with a
     NULL amount, and distinct ids (a streaming de-duplication on
-    ``(day, transaction_id)`` ahead of the count).  The window aggregates
-    live in the checkpointed state store; each batch rewrites the (small)
-    result table whole.
-
-    The de-duplication keeps one state entry per (day, id) and no rows are
-    dropped as late, so counts stay exact; the state lives in RocksDB
-    (off-heap, spilled to local disk and checkpointed) rather than on the
-    executor heap."""
+    ``(day, transaction_id)`` ahead of the count).
+
+    By default no row is ever dropped as late: the window aggregates and
+    one de-duplication entry per (day, id) stay in the state store (RocksDB:
+    off-heap, spilled to local disk, checkpointed) and each batch rewrites
+    the small result table whole.  With ``lateness`` (e.g. ``"2 days"``) a
+    watermark on the load day lets Spark evict finished days, so state stays
+    bounded; rows arriving more than ``lateness`` behind the newest load are
+    then dropped, which is exact for a feed read in load order.  Updated days
+    are merged into the result table batch by batch."""
     spark = w.spark
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
-    day = F.window("ingestion_ts", "1 day")
+    mode = "complete" if lateness is None else "update"
+
+    def source():
+        s = read_feed(spark, feed, raw_schema, files_per_batch).withColumn("__day", F.date_trunc("day", "ingestion_ts"))
+        return s if lateness is None else s.withWatermark("__day", lateness)
+
+    day = F.window("__day", "1 day")
 
     def counts_stream():
-        s = read_feed(spark, feed, raw_schema, files_per_batch)
-        return s.groupBy(day.alias("w")).agg(
+        return source().groupBy(day.alias("w")).agg(
             F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("amount").isNull()).alias("null_amount_rows")
         )
 
     def ids_stream():
-        s = read_feed(spark, feed, raw_schema, files_per_batch)
         return (
-            s.withColumn("__day", F.to_date("ingestion_ts"))
+            source()
             .dropDuplicates(["__day", "transaction_id"])
             .groupBy(day.alias("w"))
             .agg(F.count(F.lit(1)).alias("distinct_ids"))
         )
 
+    fs = FileSystem(spark, out)
+
     def sink(path):
         def f(df: DataFrame, batch_id: int) -> None:
-            df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *[c for c in df.columns if c != "w"]) \
-                .write.mode("overwrite").parquet(path)
+            rows = df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                             *[c for c in df.columns if c != "w"])
+            if mode == "update" and fs.exists(path):
+                # Replace the updated days in the stored result (one row per
+                # day), materialised first so the folder is not overwritten
+                # while it is read.
+                kept = spark.read.parquet(path).join(rows.select("window_start"), "window_start", "left_anti")
+                rows = cut_lineage(kept.unionByName(rows))
+            rows.write.mode("overwrite").parquet(path)
         return f
 
-    run_available(counts_stream(), sink(f"{out}/counts"), f"{checkpoint}/counts", output_mode="complete")
-    run_available(ids_stream(), sink(f"{out}/ids"), f"{checkpoint}/ids", output_mode="complete")
+    run_available(counts_stream(), sink(f"{out}/counts"), f"{checkpoint}/counts", output_mode=mode)
+    run_available(ids_stream(), sink(f"{out}/ids"), f"{checkpoint}/ids", output_mode=mode)
     a = spark.read.parquet(f"{out}/counts")
     b = spark.read.parquet(f"{out}/ids")
     return a.join(b, ["window_start", "window_end"], "full").select(

@@ -44,3 +44,16 @@ def test_stream_counts_equal_batch_counts(spark, sf001):
     assert got == want
     fails = R.stream_rule_failures(spark, sf001)
     assert fails.where("rows <= 0").count() == 0 and fails.count() > 0
+
+
+def test_bounded_state_counts_equal_exact_counts(spark, sf001):
+    from dimstack.session import scratch_path
+    from dimstack.streaming.jobs import daily_arrivals
+
+    w = Warehouse(spark, sf001)
+    feed = R._raw_feed(spark, w)
+    schema = w.raw_transactions.schema
+    exact = daily_arrivals(w, feed, scratch_path(spark, "ck_exact"), scratch_path(spark, "exact"), schema)
+    bounded = daily_arrivals(w, feed, scratch_path(spark, "ck_bounded"), scratch_path(spark, "bounded"), schema, lateness="2 days")
+    cols = ["window_start", "row_count", "distinct_ids", "null_amount_rows"]
+    assert sorted(map(tuple, exact.select(*cols).collect())) == sorted(map(tuple, bounded.select(*cols).collect()))
