@@ -15,6 +15,8 @@ from dimstack.llm.near_duplicates import near_duplicates
 from dimstack.llm.packing import pack_documents
 from dimstack.llm.quality import rate_quality
 from dimstack.llm.tables import documents
+from dimstack.llm.token_files import token_index, write_token_files
+from dimstack.session import scratch_path
 
 
 def vocabulary_file() -> str:
@@ -72,3 +74,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, secrets.KINDS[:3]), F.sha2(written(known), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """What compressed token files of all documents hold, read back from them."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(documents(spark, folder), vocabulary_file(), path)
+    return token_index(spark, path)
