@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimstack.llm.tables import small_batches
+from dimstack.llm.tables import rewrite_texts, small_batches
 from dimstack.llm.words import text_blocks, windows, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -88,26 +89,16 @@ COLUMNS = (
 )
 
 
-def _rate(cleaned: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row, data, starts in text_blocks(batch.column("text")):
-                words, first = word_hashes(data, starts, fold=False)
-                for k in range(len(starts) - 1):
-                    text = data[starts[k] : starts[k + 1] - 1].tobytes().decode("utf-8", "replace")
-                    rows.append(_judge(text, words[first[k] : first[k + 1]]))
-            columns = [list(c) for c in zip(*rows)] or [[]] * 9
-            names = [x.split()[0] for x in COLUMNS.split(", ")] + ["text"]
-            kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64(), pa.string()]
-            arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-            last = len(names) - (not cleaned)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays[:last]], ["doc_id", *names[:last]])
-
-    return run
-
-
-def rate_quality(docs: DataFrame, cleaned: bool = False) -> DataFrame:
+def _judge_all(texts: pa.Array) -> Iterator[tuple]:
+    ended = pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type))
+    for _, data, starts in text_blocks(ended):
+        words, first = word_hashes(data, starts, fold=False)
+        for k in range(len(starts) - 1):
+            text = data[starts[k] : starts[k + 1] - 1].tobytes().decode("utf-8", "replace")
+            yield _judge(text, words[first[k] : first[k + 1]])
+
+
+def rate_quality(docs: DataFrame) -> DataFrame:
     """Judge every document by its lines.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and a
@@ -116,9 +107,21 @@ def rate_quality(docs: DataFrame, cleaned: bool = False) -> DataFrame:
     ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines`` (lines
     with a word that repeat an earlier one), ``n_repeat_words`` (words inside a
     three-word window that occurs again), ``base_failed`` (too short or too
-    repetitive), ``kept``, ``lost_share`` (share of words in failed lines), and
-    with ``cleaned`` the ``text`` without those lines.  An empty table gives no
-    rows."""
-    text = F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text")
-    schema = "doc_id long, " + COLUMNS + (", text string" if cleaned else "")
-    return small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(_rate(cleaned), schema)
+    repetitive), ``kept``, ``lost_share`` (share of words in failed lines).  An
+    empty table gives no rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [x.split()[0] for x in COLUMNS.split(", ")]
+        kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()]
+        for batch in batches:
+            columns = list(zip(*(x[:-1] for x in _judge_all(batch.column("text"))))) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, kinds)], ["doc_id", *names])
+
+    texts = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(run, "doc_id long, " + COLUMNS)
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that :func:`rate_quality` rejects, and
+    without the failed lines of the others.  All columns stay."""
+    return rewrite_texts(docs, lambda texts: [x[-1] if x[6] else None for x in _judge_all(texts)])

@@ -16,7 +16,9 @@ from dimstack.llm.packing import pack_documents
 from dimstack.llm.quality import rate_quality
 from dimstack.llm.tables import documents
 from dimstack.llm.token_files import token_index, write_token_files
+from dimstack.llm.toxicity import score_toxicity
 from dimstack.session import scratch_path
+from dimstack.sources.tables import read_table
 
 
 def vocabulary_file() -> str:
@@ -81,3 +83,12 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     write_token_files(documents(spark, folder), vocabulary_file(), path)
     return token_index(spark, path)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out to judge
+    the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    learned = read_table(spark, folder, "labels").where(~held_out)
+    scored = score_toxicity(documents(spark, folder), learned)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimstack.llm.tables import small_batches
+from dimstack.llm.tables import rewrite_texts, small_batches
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -112,30 +112,36 @@ def redact(text: str, spans: list[tuple[int, int, int]], mask: str = "[secret]")
     return "".join([*out, text[end:]])
 
 
-def find_secrets(docs: DataFrame, redacted: bool = False) -> DataFrame:
+def all_spans(text: str, model: np.ndarray) -> list[tuple[int, int, int]]:
+    known = known_spans(text)
+    return sorted(known + random_spans(text, model, known))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Spans of credentials in every whole text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and a
     null text counts as empty.  Returns one row per document: ``doc_id`` and
     ``spans``, an array of (``kind``, ``start``, ``end``) in characters, end
-    exclusive, by start and then kind as listed in :data:`KINDS`; with
-    ``redacted`` also the ``text`` with the spans masked.  An empty table gives
-    no rows."""
-    texts = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    exclusive, by start and then kind as listed in :data:`KINDS`.  An empty
+    table gives no rows."""
+    texts = _texts(docs)
     model = train(labelled_samples(texts))
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, masked = [], []
-            for text in batch.column("text").to_pylist():
-                known = known_spans(text)
-                spans = sorted(known + random_spans(text, model, known))
-                found.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans])
-                if redacted:
-                    masked.append(redact(text, spans))
-            columns = [batch.column("doc_id"), pa.array(found, kind)] + [pa.array(masked, pa.string())] * redacted
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "text"][: len(columns)])
-
-    schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>" + ", text string" * redacted
-    return texts.mapInArrow(run, schema)
+            spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in all_spans(t, model)] for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
+
+    return texts.mapInArrow(run, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+
+
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with all credentials masked.  All rows and columns stay."""
+    model = train(labelled_samples(_texts(docs)))
+    return rewrite_texts(docs, lambda texts: [redact(t, all_spans(t, model)) for t in texts.to_pylist()])

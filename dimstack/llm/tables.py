@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +43,23 @@ def ascii_lower(text):
     fast path, in which no other letter can change."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
+def rewrite_texts(docs: DataFrame, rewrite: Callable[[pa.Array], list[str | None]]) -> DataFrame:
+    """Replace ``text`` by what ``rewrite`` makes of each batch of texts (null
+    as empty), and drop the rows for which that is None.  All other columns
+    stay; ``n_chars``, if there is one, follows a changed text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            old = batch.column("text").fill_null("")
+            new = pa.array(rewrite(old), pa.string())
+            changed = pc.fill_null(pc.not_equal(new, old), False)
+            columns = dict(zip(batch.schema.names, batch.columns))
+            columns["text"] = pc.if_else(changed, new, columns["text"])
+            if "n_chars" in columns:
+                size = pc.utf8_length(new).cast(columns["n_chars"].type)
+                columns["n_chars"] = pc.if_else(changed, size, columns["n_chars"])
+            yield pa.RecordBatch.from_pydict(columns).filter(new.is_valid())
+
+    return small_batches(docs).mapInArrow(run, docs.schema)
