@@ -93,7 +93,8 @@ def _expand(width: int) -> Callable:
                     batch.column("doc_id"),
                     batch.column("cells"),
                     _lists([s.view(np.int64) for s in sets], pa.int64()),
-                    pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+                    # A byte of each minimum is enough to compare signatures.
+                    pa.array([signature(s).astype(np.uint8).tobytes() for s in sets], pa.binary()),
                 ],
                 ["doc_id", "cells", "shingles", "signature"],
             )
@@ -127,7 +128,7 @@ def _link(percent: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         sets = [x.values.to_numpy(zero_copy_only=False) for x in table["shingles"]]
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(len(sets), -1)
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(sets), -1)
         links = bucket_links(table["doc_id"].to_numpy(), sets, signatures, percent)
         return pa.table({"u": pa.array([a for a, _ in links], pa.int64()), "v": pa.array([b for _, b in links], pa.int64())})
 
