@@ -28,7 +28,7 @@ KINDS = ("assign", "access", "hex", "random")
 #: Candidates for the models, and the least mean log-likelihood ratio per
 #: character (natural logarithm) of one that counts.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-RATIO = 1.0
+RATIO = 0.5
 
 _KEY_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _STATES = len(_KEY_CHARS) + 1

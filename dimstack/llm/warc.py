@@ -69,7 +69,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hash_records(spark: SparkSession, path: str) -> DataFrame:
-    """Per record ``file``, ``offset``, ``length``, ``record_id``, ``hash``.
+    """Per record ``file``, ``offset``, ``record_id``, ``hash``.
     Only these few bytes of a record are put in order, file by file."""
     size = F.octet_length("value").cast("long") + len(BREAK)
     hashed = _parts(spark, path).select("file", "place", size.alias("size"), _header("WARC-Record-ID").alias("record_id"), F.sha2("value", 256).alias("hash"))
@@ -77,7 +77,7 @@ def hash_records(spark: SparkSession, path: str) -> DataFrame:
     # A file's first part begins with the version line; later ones lost it.
     length = F.col("size") + F.when(F.row_number().over(along) == 1, 0).otherwise(len(VERSION))
     return hashed.withColumn("length", length).select(
-        "file", (F.sum("length").over(along) - F.col("length")).alias("offset"), "length", "record_id", "hash"
+        "file", (F.sum("length").over(along) - F.col("length")).alias("offset"), "record_id", "hash"
     )
 
 
