@@ -44,8 +44,6 @@ def parse_ts_lenient(c: ColumnOrName) -> Column:
         "yyyy-M-d'T'H:m:s",
         "yyyy-M-d H:m:s.SSSSSSSSS",
         "yyyy-M-d'T'H:m:s.SSSSSSSSS",
-        "yyyy-M-d H:m",
-        "yyyy-M-d'T'H:m",
         "yyyy-M-d",
         "d/M/yyyy H:m",
         "d/M/yyyy",

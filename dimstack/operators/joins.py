@@ -7,23 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side broadcast without a second thought: checked by counting at
-# most this many rows, so the check itself is bounded work.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most
-    ``max_rows + 1`` of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the size; a larger side is left
-    to the planner (sort-merge join, with adaptive skew splitting)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def asof_intervals(right: DataFrame, by: Sequence[str], right_time: str, next_name: str = "__next_time") -> DataFrame:
     """Turn point-in-time rows into half-open intervals
     ``[right_time, next right_time)`` per ``by`` group; the last is open."""
@@ -37,7 +20,6 @@ def asof_join(
     by: Sequence[str],
     left_time: str,
     right_time: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Backward, inclusive, left as-of join: each left row gets the right row
     of equal ``by`` with the greatest ``right_time <= left_time``; no
@@ -45,10 +27,9 @@ def asof_join(
     NULL keys or times) get NULLs.  ``right`` must be unique per
     ``(by, right_time)``.
 
-    A small right side is broadcast as intervals, so each left row probes
-    only the intervals of its own key.  A large right side is resolved on
-    the distinct ``(by, left_time)`` values of the left side instead, which
-    are few (keys x days) whatever the row count, and joined back."""
+    The right row is looked up once per distinct ``(by, left_time)``, which are
+    few (keys x days) whatever the row count; the left rows then join it by
+    equality, so no row is tested against a range of intervals."""
     nxt = "__next_time"
     rcols = [c for c in right.columns if c not in by]
     iv = asof_intervals(right, by, right_time, nxt)
@@ -65,10 +46,6 @@ def asof_join(
             & (iv[nxt].isNull() | (lhs[left_time] < iv[nxt]))
         )
 
-    if has_at_most(right, max_broadcast_rows):
-        out = left.join(F.broadcast(iv), cond(left), "left")
-        return out.drop(*r_alias.values(), nxt)
-
     present = F.col(left_time).isNotNull()
     for k in by:
         present = present & F.col(k).isNotNull()
@@ -128,23 +105,17 @@ def point_in_time_join(
     valid_to: str,
     value_cols: Sequence[str],
     defaults: dict[str, object] | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left interval join of ``facts`` to the version valid at ``ts``:
     ``valid_from <= ts < valid_to`` (a NULL end is open); among overlapping
     versions the greatest ``valid_from`` wins; a miss gets ``defaults``.
 
-    When the dimension has at most ``max_broadcast_rows / 2`` versions (so
-    at most ``max_broadcast_rows`` segments; checked by a bounded count),
-    the segments are broadcast and the facts are not shuffled at all.  A
-    larger dimension gives a sort-merge join on the key, where a key
-    holding a large share of the facts is split by adaptive skew handling."""
+    The join is by key, and Spark broadcasts the versions or splits a key with
+    a large share of the facts by the sizes it measures at run time."""
     segs = disjoint_versions(dim, key, valid_from, valid_to, value_cols)
     s = segs.select(
         F.col(key).alias("__pkey"), "seg_start", "seg_end", *[F.col(c).alias(f"__v_{c}") for c in value_cols]
     )
-    if has_at_most(dim, max_broadcast_rows // 2):
-        s = F.broadcast(s)
     j = facts.join(
         s,
         (facts[key] == s["__pkey"])
@@ -169,14 +140,11 @@ def lookup_key(
     sk: str,
     default: int = -1,
     dim_on: str | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left equi-join that fetches ``sk`` and sends misses (and NULL keys)
-    to the unknown member ``default``.  The dimension is broadcast only
-    after a bounded size check."""
+    to the unknown member ``default``."""
     dim_on = dim_on or on
     d = dim.select(F.col(dim_on).alias("__lk"), F.col(sk).alias("__sk")).where(F.col("__lk").isNotNull())
-    d = broadcast_if_small(d, max_broadcast_rows)
     j = facts.join(d, facts[on] == d["__lk"], "left")
     return j.select(*[facts[c] for c in facts.columns], F.coalesce(F.col("__sk"), F.lit(default)).cast("long").alias(sk))
 

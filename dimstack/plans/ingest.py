@@ -21,7 +21,7 @@ from dimstack.sources import landing
 from dimstack.sources.fs import FileSystem
 from dimstack.sources.raw import evolve_schema, skip_loaded_files, stamp_lineage
 from dimstack.session import cut_lineage
-from dimstack.sources.sinks import publish
+from dimstack.sources.sinks import publish_table
 
 
 class RawStore:
@@ -107,7 +107,7 @@ def daily_build(w: Warehouse, root: str, files: DataFrame | None = None) -> dict
 
     snap = scd2_snapshot(empty_history(stg_c, CUSTOMER_COLUMNS), stg_c, "customer_id", CUSTOMER_CHECK_COLS, w.as_of,
                          cols=CUSTOMER_COLUMNS, check_order=False)
-    snap = spark.read.parquet(publish(snap, f"{root}/snap_customers"))
+    snap = publish_table(snap, f"{root}/snap_customers")
     out: dict[str, DataFrame] = {"snap_customers": snap}
     built = {
         "dim_customer": dims.dim_customer(snap),
@@ -116,14 +116,14 @@ def daily_build(w: Warehouse, root: str, files: DataFrame | None = None) -> dict
         "dim_exchange_rate": dims.dim_exchange_rate(w.rates),
     }
     for name, df in built.items():
-        out[name] = spark.read.parquet(publish(df, f"{root}/{name}"))
-    stg_stored = spark.read.parquet(publish(stg_t, f"{root}/stg_transactions"))
+        out[name] = publish_table(df, f"{root}/{name}")
+    stg_stored = publish_table(stg_t, f"{root}/stg_transactions")
     fact = dims.fact_transactions(stg_stored, out["dim_customer"], out["dim_branch"], w.as_of, DATE_START, DATE_END)
-    out["fact"] = spark.read.parquet(publish(fact, f"{root}/fact_transactions", "tx_day", F.to_date("transaction_ts"),
-                                             ["customer_sk", "branch_sk"])).drop("tx_day")
+    out["fact"] = publish_table(fact, f"{root}/fact_transactions", "tx_day", F.to_date("transaction_ts"),
+                                             ["customer_sk", "branch_sk"]).drop("tx_day")
     q = quarantine_rows(stg_stored, w.as_of)
-    out["quarantine"] = spark.read.parquet(publish(q, f"{root}/transactions_rejected", "rejected_day",
-                                                   F.to_date("rejected_at"))).drop("rejected_day")
+    out["quarantine"] = publish_table(q, f"{root}/transactions_rejected", "rejected_day",
+                                                   F.to_date("rejected_at")).drop("rejected_day")
     models = {
         "stg_transactions": stg_stored, "stg_customers": stg_c, "stg_branches": stg_b,
         "fact_transactions": out["fact"], "dim_customer": out["dim_customer"], "dim_branch": out["dim_branch"],
@@ -131,7 +131,7 @@ def daily_build(w: Warehouse, root: str, files: DataFrame | None = None) -> dict
         "transactions_rejected": out["quarantine"],
     }
     results = checks.run_checks(models, checks.declared_suite(), w.as_of)
-    out["test_results"] = spark.read.parquet(publish(results, f"{root}/test_results"))
+    out["test_results"] = publish_table(results, f"{root}/test_results")
     return out
 
 

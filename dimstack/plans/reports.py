@@ -41,7 +41,7 @@ from dimstack.operators.staging import (
 from dimstack.plans.warehouse import AS_OF, HISTORY_RUN, Warehouse
 from dimstack.session import configure, scratch_path
 from dimstack.sources import landing
-from dimstack.sources.sinks import apply_retention, publish, write_partitioned
+from dimstack.sources.sinks import apply_retention, publish, publish_table, write_partitioned
 
 # Cut-off of the stand-in target for incremental loads: raw rows loaded
 # before it form the target, which was loaded at that time.
@@ -118,9 +118,9 @@ def snapshot_customers(spark: SparkSession, folder: str) -> DataFrame:
     first = w.staged_customers(w.raw_before(w.raw_customers, HISTORY_RUN))
     h1 = scd2_snapshot(empty_history(first, CUSTOMER_COLUMNS), first, "customer_id", CUSTOMER_CHECK_COLS, HISTORY_RUN,
                        cols=CUSTOMER_COLUMNS, check_order=False)
-    h1 = spark.read.parquet(publish(h1, root))
+    h1 = publish_table(h1, root)
     h2 = scd2_snapshot(h1, w.staged_customers(), "customer_id", CUSTOMER_CHECK_COLS, AS_OF, cols=CUSTOMER_COLUMNS)
-    return spark.read.parquet(publish(h2, root)).select(*CUSTOMER_COLUMNS, "scd_id", "valid_from", "valid_to")
+    return publish_table(h2, root).select(*CUSTOMER_COLUMNS, "scd_id", "valid_from", "valid_to")
 
 
 def replay_customer_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +132,7 @@ def replay_customer_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     rank = [F.col("registration_date"), F.col("ingestion_ts"), *[F.col(c).cast("string") for c in rest]]
     hist = replay_snapshots(typed, "customer_id", CUSTOMER_CHECK_COLS, CUSTOMER_COLUMNS, rank)
     root = scratch_path(spark, "snap_customers_replay")
-    return spark.read.parquet(publish(hist, root)).select(*CUSTOMER_COLUMNS, "scd_id", "valid_from", "valid_to")
+    return publish_table(hist, root).select(*CUSTOMER_COLUMNS, "scd_id", "valid_from", "valid_to")
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,17 +155,17 @@ def _publish_clustered(df: DataFrame, root: str, cluster_by: list[str]) -> str:
 
 def build_dim_branch(spark: SparkSession, folder: str) -> DataFrame:
     dim = _wh(spark, folder).dim_branch()
-    return spark.read.parquet(publish(dim, scratch_path(spark, "dim_branch"))).select(*dim.columns)
+    return publish_table(dim, scratch_path(spark, "dim_branch")).select(*dim.columns)
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     dim = _wh(spark, folder).dim_date()
-    return spark.read.parquet(publish(dim, scratch_path(spark, "dim_date"))).select(*dim.columns)
+    return publish_table(dim, scratch_path(spark, "dim_date")).select(*dim.columns)
 
 
 def build_dim_exchange_rate(spark: SparkSession, folder: str) -> DataFrame:
     dim = _wh(spark, folder).dim_exchange_rate()
-    return spark.read.parquet(publish(dim, scratch_path(spark, "dim_exchange_rate"))).select(*dim.columns)
+    return publish_table(dim, scratch_path(spark, "dim_exchange_rate")).select(*dim.columns)
 
 
 def point_in_time_customer_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,22 +189,20 @@ def build_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     customer and branch keys, then read back."""
     w = _wh(spark, folder)
     root = scratch_path(spark, "fact_transactions")
-    path = publish(_fact(w), root, "tx_day", F.to_date("transaction_ts"), ["customer_sk", "branch_sk"])
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    fact = publish_table(_fact(w), root, "tx_day", F.to_date("transaction_ts"), ["customer_sk", "branch_sk"])
+    return fact.select(*FACT_COLUMNS)
 
 
 def build_quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     q = apply_retention(w.quarantine().withColumn("rejected_day", F.to_date("rejected_at")), "rejected_day", AS_OF, 365)
-    path = publish(q, scratch_path(spark, "transactions_rejected"), "rejected_day")
-    return spark.read.parquet(path).select("transaction_id", "dq_reason", "rejected_at")
+    return publish_table(q, scratch_path(spark, "transactions_rejected"), "rejected_day").select("transaction_id", "dq_reason", "rejected_at")
 
 
 def write_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    path = scratch_path(spark, "fact_partitioned")
-    write_partitioned(_fact(w), path, "partition_date", F.to_date("transaction_ts"), ["customer_sk", "branch_sk"])
-    back = spark.read.parquet(path)
+    root = scratch_path(spark, "fact_partitioned")
+    back = publish_table(_fact(w), root, "partition_date", F.to_date("transaction_ts"), ["customer_sk", "branch_sk"])
     return back.groupBy("partition_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("customer_sk").alias("distinct_customers"),
@@ -223,10 +221,10 @@ def expire_quarantine_partitions(spark: SparkSession, folder: str) -> DataFrame:
     q = w.quarantine(stg).withColumn("rejected_at", F.col("updated_at")).withColumn("partition_date", F.to_date("rejected_at"))
     root = scratch_path(spark, "quarantine_retention")
     old = publish(q, root, "partition_date")
-    kept = apply_retention(spark.read.parquet(old), "partition_date", AS_OF, 365)
-    new = publish(kept, root, "partition_date")
+    kept = apply_retention(spark.read.schema(q.schema).parquet(old), "partition_date", AS_OF, 365)
+    new = publish_table(kept, root, "partition_date")
     FileSystem(spark, root).delete(old)
-    return spark.read.parquet(new).groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
+    return new.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # ============================================================ incremental
@@ -243,7 +241,7 @@ def _target_fact(w: Warehouse) -> DataFrame:
 
 
 def _persist(spark: SparkSession, df: DataFrame, name: str, part_col: str | None = None, part_expr=None) -> DataFrame:
-    return spark.read.parquet(publish(df, scratch_path(spark, name), part_col, part_expr))
+    return publish_table(df, scratch_path(spark, name), part_col, part_expr)
 
 
 def _incremental_fact(spark: SparkSession, w: Warehouse, extra_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -655,67 +653,37 @@ def profile_name_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_name_consistency(raw).select("branch_id", "branch_name", "city", "ingestion_ts")
 
 
-# Expected defect profile of the source sample the warehouse was designed
-# on (metric name, value); fractional values are compared within 0.05.
-EXPECTED_PROFILE = [
-    ("customers_rows", 7100), ("transactions_rows", 12300), ("branches_rows", 30),
-    ("cust_dup_ids", 100), ("cust_dup_rows", 200),
-    ("conflict_email", 100), ("conflict_phone", 100), ("conflict_birth_date", 100),
-    ("conflict_occupation", 82), ("conflict_income_band", 68), ("conflict_kyc_status", 66),
-    ("txn_dup_ids", 300), ("txn_unique", 12000), ("branch_dup_rows", 0),
-    ("amount_null", 179), ("amount_negative", 84), ("amount_min", -98442.0), ("neg_success", 27),
-    ("promo_null", 4838),
-    ("fk_c99999", 80), ("fk_b999", 80),
-    ("currency_usd", 6254), ("currency_idr", 6046),
-    ("lag_mean", 1.02), ("lag_max", 2.0), ("lag_gt_1day", 6179),
-    ("inactive_cust", 3556), ("inactive_branch", 13),
-    ("txn_ref_inactive_cust", 6196), ("txn_ref_inactive_branch", 5333),
-    ("branch_name_city_mismatch", 27),
-]
+def defect_profile(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """All defect counts of the raw feeds as ``(metric, computed)``; a metric
+    is named after its feed and the column of the profile that it is from."""
+    conflicts = profiling.profile_conflicts(customers, "customer_id", ["email", "phone_number", "birth_date", "income_band", "kyc_status"])
+    profiles = [
+        ("transactions", profiling.profile_duplicates(transactions, "transaction_id", "updated_at", "")),
+        ("transactions", profiling.profile_invalid_values(transactions)),
+        ("transactions", profiling.profile_lag(transactions)),
+        ("customers", profiling.profile_duplicates(customers, "customer_id", "registration_date", "")),
+        ("customers", profiling.profile_status_share(customers, "customer_status", "")),
+        ("branches", profiling.profile_status_share(branches, "branch_status", "")),
+        ("branches", profiling.profile_name_consistency(branches).agg(F.count(F.lit(1)).alias("names_without_city"))),
+    ]
+    out = conflicts.select(F.concat(F.lit("customers.conflicting_"), "attribute").alias("metric"), F.col("conflicting_ids").cast("double").alias("computed"))
+    for feed, profile in profiles:
+        names = [f.name for f in profile.schema if f.name != "table_name"]
+        pairs = F.array(*[F.struct(F.lit(f"{feed}.{n}").alias("metric"), F.col(n).cast("double").alias("computed")) for n in names])
+        out = out.unionByName(profile.select(F.explode(pairs).alias("m")).select("m.*"))
+    return out
 
 
 def compare_profile_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The full defect profile of the raw feeds as ``(metric, computed)``,
-    beside :data:`EXPECTED_PROFILE`, flagging matches."""
-    w = _wh(spark, folder)
-    raw_t, raw_c, raw_b = w.raw_transactions, w.raw_customers, w.raw_branches
-
-    def stack(df: DataFrame, names: list[str]) -> DataFrame:
-        arr = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("computed")) for n in names])
-        return df.select(F.explode(arr).alias("m")).select("m.*")
-
-    shape = profiling.profile_shape([("t", raw_t), ("c", raw_c), ("b", raw_b)]).groupBy().pivot("table_name", ["t", "c", "b"]).agg(F.first("row_count"))
-    shape = stack(shape.select(F.col("c").alias("customers_rows"), F.col("t").alias("transactions_rows"), F.col("b").alias("branches_rows")),
-                  ["customers_rows", "transactions_rows", "branches_rows"])
-    cd = profiling.profile_duplicates(raw_c, "customer_id", "registration_date", "c").select(
-        F.col("duplicated_ids").alias("cust_dup_ids"), F.col("rows_involved").alias("cust_dup_rows"))
-    td = profiling.profile_duplicates(raw_t, "transaction_id", "updated_at", "t").select(
-        F.col("duplicated_ids").alias("txn_dup_ids"), F.col("unique_ids").alias("txn_unique"))
-    bd = profiling.profile_duplicates(raw_b, "branch_id", "ingestion_ts", "b").select(F.col("rows_involved").alias("branch_dup_rows"))
-    conf_map = {"email": "conflict_email", "phone_number": "conflict_phone", "birth_date": "conflict_birth_date",
-                "occupation": "conflict_occupation", "income_band": "conflict_income_band", "kyc_status": "conflict_kyc_status"}
-    conf = profiling.profile_conflicts(raw_c, "customer_id", list(conf_map)).select(
-        F.element_at(F.create_map(*[x for k, v in conf_map.items() for x in (F.lit(k), F.lit(v))]), F.col("attribute")).alias("metric"),
-        F.col("conflicting_ids").cast("double").alias("computed"))
-    inv = profiling.profile_invalid_values(raw_t).select(
-        F.col("null_amount").alias("amount_null"), F.col("negative_amount").alias("amount_negative"),
-        F.col("min_amount").alias("amount_min"), F.col("negative_success").alias("neg_success"), F.col("null_promo_code").alias("promo_null"))
-    fk = raw_t.agg(F.count_if(F.col("customer_id") == "C99999").alias("fk_c99999"), F.count_if(F.col("branch_id") == "B999").alias("fk_b999"),
-                   F.count_if(F.upper("currency") == "USD").alias("currency_usd"), F.count_if(F.upper("currency") == "IDR").alias("currency_idr"))
-    lag = profiling.profile_lag(raw_t).select(F.bround("mean_lag_days", 2).alias("lag_mean"), F.bround("max_lag_days", 2).alias("lag_max"),
-                                             F.col("rows_over_1_day").alias("lag_gt_1day"))
-    inact = raw_c.agg(F.count_if(F.upper("customer_status") == "INACTIVE").alias("inactive_cust"))
-    inact_b = raw_b.agg(F.count_if(F.upper("branch_status") == "INACTIVE").alias("inactive_branch"))
-    refs = profile_inactive_references(spark, folder).select(
-        F.col("to_inactive_customer").alias("txn_ref_inactive_cust"), F.col("to_inactive_branch").alias("txn_ref_inactive_branch"))
-    mism = profiling.profile_name_consistency(raw_b).agg(F.count(F.lit(1)).alias("branch_name_city_mismatch"))
-    computed = shape.unionByName(conf)
-    for df in [cd, td, bd, inv, fk, lag, inact, inact_b, refs, mism]:
-        computed = computed.unionByName(stack(df, df.columns))
-    expected = spark.createDataFrame(
-        [(m, float(v), isinstance(v, float)) for m, v in EXPECTED_PROFILE], "metric string, expected double, is_float boolean"
-    )
-    return profiling.compare_metrics(computed, expected)
+    """The defect profile of the raw feeds beside that of the same feeds as
+    they stood at :data:`TARGET_CUTOFF`, so that a metric that moved since
+    stands out."""
+    w = _wh(spark, folder)
+    feeds = [w.raw_transactions, w.raw_customers, w.raw_branches]
+    earlier = defect_profile(*(w.raw_before(f, TARGET_CUTOFF) for f in feeds))
+    fractional = F.col("computed") != F.floor("computed")
+    expected = earlier.select("metric", F.col("computed").alias("expected"), F.coalesce(fractional, F.lit(False)).alias("is_float"))
+    return profiling.compare_metrics(defect_profile(*feeds), expected)
 
 
 # ================================================================ ingestion
@@ -865,6 +833,8 @@ def restart_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     for i in range(limit):
         if landing_ingest(w, feed, ckpt, out, stop_after=1, fail_after_write=(i % 2 == 0)):
             break
+    else:
+        raise RuntimeError(f"the feed was not exhausted after {limit} restarts")
     return _with_columns(ingested_rows(w, out), INGEST_COLUMNS)
 
 
@@ -872,8 +842,8 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from dimstack.streaming.jobs import fact_upsert
 
     w = _wh(spark, folder)
-    dim_c = spark.read.parquet(publish(w.dim_customer(), scratch_path(spark, "stream_dim_customer")))
-    dim_b = spark.read.parquet(publish(w.dim_branch(), scratch_path(spark, "stream_dim_branch")))
+    dim_c = publish_table(w.dim_customer(), scratch_path(spark, "stream_dim_customer"))
+    dim_b = publish_table(w.dim_branch(), scratch_path(spark, "stream_dim_branch"))
     feed = _raw_feed(spark, w, files=4)
     state = scratch_path(spark, "stream_fact")
     fact_upsert(w, feed, scratch_path(spark, "ckpt_fact"), state, dim_c, dim_b, w.raw_transactions.schema)

@@ -99,9 +99,9 @@ class Warehouse:
         back: later plans scan the stored columns instead of recomputing
         its lineage (and lose nothing if an executor goes away)."""
         from dimstack.session import scratch_path
-        from dimstack.sources.sinks import publish
+        from dimstack.sources.sinks import publish_table
 
-        return self.spark.read.parquet(publish(df, scratch_path(self.spark, name)))
+        return publish_table(df, scratch_path(self.spark, name))
 
     def dim_customer(self, history: DataFrame | None = None) -> DataFrame:
         """The customer dimension, computed once per warehouse and stored

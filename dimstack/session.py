@@ -6,10 +6,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock (raw times carry no zone),
+# Settings every job relies on: UTC wall clock (raw times carry no zone), casts
+# that fail on bad values instead of dropping them,
 # adaptive execution for runtime re-planning and skew splitting.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,10 +23,6 @@ def configure(spark: SparkSession) -> SparkSession:
     for k, v in JOB_CONF.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
-    if spark.sparkContext.master.startswith("local"):
-        # One machine: list partition folders on the driver instead of
-        # launching a listing job with a task per folder.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 
@@ -50,13 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
     Intermediate tables, snapshot history and streaming checkpoints live
     under it, so they survive the loss of any executor.  The folder comes
     from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory).  Only a local-mode session without one gets a fresh
+    directory).  Only a local-mode session without either gets a fresh
     folder of its own, since there every executor shares the machine."""
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
         import tempfile
 
         d = tempfile.mkdtemp(prefix="dimstack-")

@@ -15,6 +15,7 @@ everything after the split into fields is native Spark."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
@@ -58,8 +59,7 @@ def entity_of(path: Column) -> Column:
 
 def day_of(path: Column) -> Column:
     """The drop date encoded as ``YYYY/MM/DD`` in a landing path."""
-    m = F.regexp_extract(path, r"(\d{4})/(\d{2})/(\d{2})/[^/]*$", 0)
-    return F.try_to_date(F.substring(m, 1, 10), "yyyy/MM/dd")
+    return F.try_to_date(F.regexp_extract(path, r"(?:^|/)(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
 
 
 def files_of(files: DataFrame, entity: str) -> DataFrame:
@@ -134,23 +134,19 @@ def read_landing(
 
 def conform_to_contract(files: DataFrame, contract: Sequence[str], type_overrides: dict[str, str]) -> DataFrame:
     """Fixed-schema load: exactly the contract columns, by name, in contract
-    order; extra columns are ignored.  A file lacking a contract column, or
-    a value that does not cast, fails the job."""
+    order; extra columns are ignored.  A file whose header lacks a contract
+    column, or a value that does not cast, fails the job."""
+    lacking = missing_header_columns(files, contract).first()
+    if lacking:
+        raise ValueError(f"landing file lacks a contract column: {lacking['source']}, {lacking['missing_expected_column']}")
     recs = landing_records(files)
-    missing_any = F.lit(False)
-    for c in contract:
-        missing_any = missing_any | (F.array_position(F.col("header"), F.lit(c)) == 0)
-    checked = recs.withColumn(
-        "__ok",
-        F.when(missing_any, F.raise_error(F.concat(F.lit("landing file lacks a contract column: "), F.col("path")))).otherwise(F.lit(True)),
-    )
     out = []
     for c in contract:
         v = field(c)
         if c in type_overrides:
             v = v.cast(type_overrides[c])
         out.append(v.alias(c))
-    return checked.where("__ok").select(*out)
+    return recs.select(*out)
 
 
 def missing_header_columns(files: DataFrame, contract: Sequence[str]) -> DataFrame:
@@ -192,7 +188,7 @@ def write_landing(
     existing = [t for t in targets.values() if fs.exists(t)]
     if existing and not overwrite:
         raise FileExistsError(f"landing folders already exist: {existing[:3]}")
-    stage = f"{root.rstrip('/')}/_staging_{entity}_{__import__('uuid').uuid4().hex[:10]}"
+    stage = f"{root.rstrip('/')}/_staging_{entity}_{uuid.uuid4().hex[:10]}"
     (
         data.hint("rebalance", "__day")
         .write.partitionBy("__day")
@@ -201,12 +197,16 @@ def write_landing(
         .option("quote", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(stage)
     )
     for d, t in targets.items():
         if overwrite and fs.exists(t):
-            # Keep the replaced drop beside the new one instead of deleting it.
-            fs.rename(t, f"{t}.replaced-{__import__('uuid').uuid4().hex[:10]}")
+            # Keep the replaced drop, but where no landing read finds it.
+            old = f"{root.rstrip('/')}/_replaced/{uuid.uuid4().hex[:10]}"
+            fs.mkdirs(old)
+            fs.rename(t, f"{old}/{entity}")
         fs.mkdirs(t.rsplit("/", 1)[0])
         fs.rename(f"{stage}/__day={d:%Y-%m-%d}", t)
         # Name the part files as landing files of the entity.

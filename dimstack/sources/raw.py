@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimstack.functions.columns import ts_literal
-from dimstack.operators.joins import broadcast_if_small
 from dimstack.sources.landing import entity_of
 
 
@@ -29,7 +28,6 @@ def skip_loaded_files(files: DataFrame, raws: dict[str, DataFrame]) -> DataFrame
     for entity, raw in raws.items():
         part = loaded_paths(raw).withColumn("__entity", F.lit(entity))
         loaded = part if loaded is None else loaded.unionByName(part)
-    loaded = broadcast_if_small(loaded)
     return f.join(loaded, (f["path"] == loaded["__loaded"]) & (f["entity"] == loaded["__entity"]), "left_anti")
 
 

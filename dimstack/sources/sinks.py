@@ -75,6 +75,20 @@ def publish(
     return path
 
 
+def publish_table(
+    df: DataFrame,
+    table_root: str,
+    part_col: str | None = None,
+    part_expr: Column | None = None,
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`publish`, then read the new version with the schema it was
+    written with: a partitioned table without rows has no file to tell it."""
+    path = publish(df, table_root, part_col, part_expr, cluster_by)
+    schema = (df if part_expr is None else df.withColumn(part_col, part_expr)).schema
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, table_root: str, columns: Sequence[str] | None = None) -> DataFrame:
     path = latest_version(spark, table_root)
     if path is None:

@@ -5,7 +5,7 @@ import random
 from dimstack.operators import joins as J
 
 
-def test_asof_broadcast_and_large_paths_agree(spark):
+def test_asof_matches_brute_force(spark):
     left = spark.createDataFrame(
         [(i, random.Random(i).choice(["A", "B", None]), dt.date(2025, 1, 1) + dt.timedelta(days=random.Random(i + 7).randint(-20, 400)))
          for i in range(300)] + [(999, "A", None)],
@@ -15,10 +15,8 @@ def test_asof_broadcast_and_large_paths_agree(spark):
         [(k, dt.date(2025, m, 1), m * 10 + (k == "B")) for k in ["A", "B"] for m in range(1, 13)], "k string, rd date, v int"
     )
     small = J.asof_join(left, right, ["k"], "d", "rd")
-    large = J.asof_join(left, right, ["k"], "d", "rd", max_broadcast_rows=0)
     a = sorted((r.id, r.rd, r.v) for r in small.collect())
-    b = sorted((r.id, r.rd, r.v) for r in large.collect())
-    assert a == b and len(a) == 301
+    assert len(a) == 301
     # brute force
     rr = right.collect()
     for r in small.collect():
@@ -57,8 +55,6 @@ def test_point_in_time_matches_brute_force(spark):
     d = spark.createDataFrame(dims, "k string, sk long, vf timestamp_ntz, vt timestamp_ntz")
     f = spark.createDataFrame(facts, "id int, k string, ts timestamp_ntz")
     got = {r.id: r.sk for r in J.point_in_time_join(f, d, "k", "ts", "vf", "vt", ["sk"], {"sk": -1}).collect()}
-    shuffled = {r.id: r.sk for r in J.point_in_time_join(f, d, "k", "ts", "vf", "vt", ["sk"], {"sk": -1}, max_broadcast_rows=0).collect()}
-    assert got == shuffled
     for i, k, ts in facts:
         cands = [x for x in dims if x[0] == k and x[2] <= ts and (x[3] is None or ts < x[3])]
         want = max(cands, key=lambda x: (x[2], x[1]))[1] if cands else -1

@@ -114,7 +114,7 @@ def lenient(s):
         return None
     s = s.strip()
     forms = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S.%f",
-             "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M", "%Y-%m-%d", "%d/%m/%Y %H:%M", "%d/%m/%Y"]
+             "%Y-%m-%d", "%d/%m/%Y %H:%M", "%d/%m/%Y"]
     for f in forms:
         try:
             return dt.datetime.strptime(s, f)
