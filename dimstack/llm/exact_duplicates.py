@@ -23,8 +23,8 @@ STATE_CONF = {
     # All state partitions of an executor share one bounded cache.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-    # Executors soon give back the local copies of a finished run's state.
-    "spark.sql.streaming.stateStore.maintenanceInterval": "5s",
+    # Don't reserve disk for the logs of each partition: most stay small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
