@@ -13,6 +13,8 @@ JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    # Day-partitioned tables have many small folders: list several per task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
