@@ -8,6 +8,8 @@ under the session's shared checkpoint folder and read their result back."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,8 @@ from dimstack.operators import checks, diagnostics, monitoring, profiling
 from dimstack.operators.dimensions import FACT_COLUMNS
 from dimstack.operators.incremental import (
     lookback_bound,
-    merge_if_newer,
-    merge_new_columns as _merge_new_columns,
     merge_upsert,
+    newer_rows,
     watermark,
 )
 from dimstack.operators.joins import join_ambiguity as _join_ambiguity
@@ -34,6 +35,7 @@ from dimstack.operators.staging import (
     dq_reason,
     flag_name_mismatch,
     flag_rules,
+    stage_transactions as _stage,
     transaction_rules,
     type_customers,
     type_transactions,
@@ -41,7 +43,8 @@ from dimstack.operators.staging import (
 from dimstack.plans.warehouse import AS_OF, HISTORY_RUN, Warehouse
 from dimstack.session import configure, scratch_path
 from dimstack.sources import landing
-from dimstack.sources.sinks import apply_retention, publish, publish_table, write_partitioned
+from dimstack.sources.parts import PartedTable, merge_parts
+from dimstack.sources.sinks import apply_retention, publish_table
 
 # Cut-off of the stand-in target for incremental loads: raw rows loaded
 # before it form the target, which was loaded at that time.
@@ -212,19 +215,15 @@ def write_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def expire_quarantine_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """A stand-in quarantine history (rejected at each row's change time) is
-    written by day; the retention rewrite publishes a new version without
-    the expired days, and the expired version of this run is removed."""
-    from dimstack.sources.fs import FileSystem
-
+    written by day; then the days beyond a year are dropped from it."""
     w = _wh(spark, folder)
     stg = w.staged_transactions().where(F.col("updated_at").isNotNull())
     q = w.quarantine(stg).withColumn("rejected_at", F.col("updated_at")).withColumn("partition_date", F.to_date("rejected_at"))
-    root = scratch_path(spark, "quarantine_retention")
-    old = publish(q, root, "partition_date")
-    kept = apply_retention(spark.read.schema(q.schema).parquet(old), "partition_date", AS_OF, 365)
-    new = publish_table(kept, root, "partition_date")
-    FileSystem(spark, root).delete(old)
-    return new.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
+    table = PartedTable(spark, scratch_path(spark, "quarantine_retention"), "partition_date")
+    table.replace(q)
+    oldest = str(dt.date.fromisoformat(AS_OF[:10]) - dt.timedelta(days=365))
+    table.drop([day for day in table.parts() if day < oldest])
+    return table.read().groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # ============================================================ incremental
@@ -235,62 +234,55 @@ def _ingested_raw(w: Warehouse) -> DataFrame:
     return w.raw_after_ingest("transactions")
 
 
-def _target_fact(w: Warehouse) -> DataFrame:
-    stg = w.staged_transactions(w.raw_before(w.raw_transactions, TARGET_CUTOFF))
-    return w.fact(stg, loaded_at=TARGET_CUTOFF)
+def _target_rows(w: Warehouse) -> DataFrame:
+    """Staged rows of the stand-in target."""
+    return w.staged_transactions(w.raw_before(w.raw_transactions, TARGET_CUTOFF))
 
 
-def _persist(spark: SparkSession, df: DataFrame, name: str, part_col: str | None = None, part_expr=None) -> DataFrame:
-    return publish_table(df, scratch_path(spark, name), part_col, part_expr)
+def _target_fact(spark: SparkSession, w: Warehouse) -> PartedTable:
+    table = PartedTable(spark, scratch_path(spark, "fact_target"), "tx_day")
+    table.replace(w.fact(_target_rows(w), loaded_at=TARGET_CUTOFF).withColumn("tx_day", F.to_date("transaction_ts")))
+    return table
 
 
-def _incremental_fact(spark: SparkSession, w: Warehouse, extra_cols: tuple[str, ...] = ()) -> DataFrame:
-    target = _persist(spark, _target_fact(w), "fact_target", "tx_day", F.to_date("transaction_ts")).select(*FACT_COLUMNS)
+def _changed_rows(w: Warehouse, target: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Staged rows that changed since shortly before the target's latest."""
     bound = lookback_bound(watermark(target), LOOKBACK_DAYS)
-    raw = _ingested_raw(w)
-    from dimstack.operators.staging import stage_transactions as _stage
+    return _stage(_ingested_raw(w), w.rates, AS_OF, changed_since=bound, carry=carry)
+
 
-    stg = _stage(raw, w.rates, AS_OF, changed_since=bound, carry=extra_cols)
-    # The delta is stored once: the merge reads it for its key check and its rows.
-    source = w.materialize(w.fact(stg, carry=extra_cols), "fact_delta")
-    if extra_cols:
-        return target, _merge_new_columns(target, source, "transaction_id")
-    return target, merge_upsert(target, source, "transaction_id")
+def _merged_fact(spark: SparkSession, w: Warehouse, carry: tuple[str, ...] = ()) -> DataFrame:
+    target = _target_fact(spark, w)
+    # The delta is stored once: the merge reads it for its keys, days and rows.
+    delta = w.materialize(w.fact(_changed_rows(w, target.read(), carry), carry=carry), "fact_delta")
+    return merge_parts(target, delta, "transaction_id", F.to_date("transaction_ts")).select(*FACT_COLUMNS, *carry)
 
 
 def merge_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
-    _, merged = _incremental_fact(spark, w)
-    return _persist(spark, merged, "fact_merged", "tx_day", F.to_date("transaction_ts")).select(*FACT_COLUMNS)
+    return _merged_fact(spark, _wh(spark, folder))
 
 
 def merge_new_columns(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
-    _, merged = _incremental_fact(spark, w, ("terminal_id",))
-    return _persist(spark, merged, "fact_merged_cols", "tx_day", F.to_date("transaction_ts")).select(*FACT_COLUMNS, "terminal_id")
+    return _merged_fact(spark, _wh(spark, folder), ("terminal_id",))
 
 
 def merge_if_newer_recovery(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    target = _persist(spark, _target_fact(w), "fact_target", "tx_day", F.to_date("transaction_ts")).select(*FACT_COLUMNS)
-    source = w.materialize(w.fact(w.staged_transactions(_ingested_raw(w))), "fact_source")
-    merged = merge_if_newer(target, source, "transaction_id", "updated_at")
-    return _persist(spark, merged, "fact_recovered", "tx_day", F.to_date("transaction_ts")).select(*FACT_COLUMNS)
+    target = _target_fact(spark, w)
+    source = w.fact(w.staged_transactions(_ingested_raw(w)))
+    newer = w.materialize(newer_rows(target.read(), source, "transaction_id"), "fact_newer")
+    return merge_parts(target, newer, "transaction_id", F.to_date("transaction_ts")).select(*FACT_COLUMNS)
 
 
 QUARANTINE_OUT = ["transaction_id", "updated_at", "dq_reason", "rejected_at"]
 
 
 def _merged_quarantine(spark: SparkSession, w: Warehouse) -> DataFrame:
-    tgt_stg = w.staged_transactions(w.raw_before(w.raw_transactions, TARGET_CUTOFF))
-    target = _persist(spark, w.quarantine(tgt_stg, TARGET_CUTOFF), "quarantine_target", "rejected_day", F.to_date("rejected_at"))
-    target = target.drop("rejected_day")
-    bound = lookback_bound(watermark(target), LOOKBACK_DAYS)
-    from dimstack.operators.staging import stage_transactions as _stage
-
-    src = w.materialize(w.quarantine(_stage(_ingested_raw(w), w.rates, AS_OF, changed_since=bound)), "quarantine_delta")
-    merged = merge_upsert(target, src, "transaction_id")
-    return _persist(spark, merged, "quarantine_merged", "rejected_day", F.to_date("rejected_at")).drop("rejected_day")
+    day = F.to_date("rejected_at")
+    target = PartedTable(spark, scratch_path(spark, "quarantine_target"), "rejected_day")
+    target.replace(w.quarantine(_target_rows(w), TARGET_CUTOFF).withColumn("rejected_day", day))
+    delta = w.materialize(w.quarantine(_changed_rows(w, target.read())), "quarantine_delta")
+    return merge_parts(target, delta, "transaction_id", day).drop("rejected_day")
 
 
 def merge_quarantine_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,7 +304,7 @@ def lookback_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def _built(spark: SparkSession, folder: str):
     w = _wh(spark, folder)
-    return w, _fact(w)
+    return w, w.fact_measures()
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +364,8 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    w, fact = _built(spark, folder)
+    w = _wh(spark, folder)
+    fact = _fact(w)
     parents = [
         ("customer_sk", w.dim_customer()), ("branch_sk", w.dim_branch()),
         ("date_sk", w.dim_date()), ("rate_sk", w.dim_exchange_rate()),
@@ -466,7 +459,7 @@ def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
 def layer_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     stg = w.staged_transactions()
-    fact = w.fact(stg)
+    fact = w.fact_measures(stg)
     return monitoring.layer_row_audit([
         ("raw", w.raw_transactions), ("staging", stg), ("fact", fact),
         ("fact_quarantined", fact.where("is_quarantined")), ("quarantine", w.quarantine(stg)),
@@ -478,8 +471,10 @@ def future_rows_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quarantine_rate(spark: SparkSession, w: Warehouse) -> DataFrame:
-    _, merged_fact = _incremental_fact(spark, w)
-    return monitoring.quarantine_rate(merged_fact, _merged_quarantine(spark, w))
+    loaded = ["transaction_id", "updated_at", "loaded_at"]
+    target = w.materialize(w.fact_measures(_target_rows(w), TARGET_CUTOFF).select(*loaded), "loads_target")
+    merged = merge_upsert(target, w.fact_measures(_changed_rows(w, target)).select(*loaded), "transaction_id")
+    return monitoring.quarantine_rate(merged, _merged_quarantine(spark, w))
 
 
 def quarantine_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,7 +483,7 @@ def quarantine_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def slo_summary(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    fresh = monitoring.freshness_status(_fact(w), AS_OF)
+    fresh = monitoring.freshness_status(w.fact_measures(), AS_OF)
     return monitoring.slo_summary(fresh, _quarantine_rate(spark, w))
 
 
@@ -576,7 +571,8 @@ def join_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_member_audit(spark: SparkSession, folder: str) -> DataFrame:
     from dimstack.operators.joins import unknown_member_audit as _audit
 
-    w, fact = _built(spark, folder)
+    w = _wh(spark, folder)
+    fact = _fact(w)
     return _audit(w.raw_transactions, fact)
 
 
@@ -847,7 +843,7 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     feed = _raw_feed(spark, w, files=4)
     state = scratch_path(spark, "stream_fact")
     fact_upsert(w, feed, scratch_path(spark, "ckpt_fact"), state, dim_c, dim_b, w.raw_transactions.schema)
-    return spark.read.parquet(state).select(*FACT_COLUMNS)
+    return PartedTable(spark, state, "bucket").read().select(*FACT_COLUMNS)
 
 
 def stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -878,7 +874,7 @@ def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
     unresolved longest."""
     from dimstack.functions.columns import explode_tags
 
-    fact = _fact(_wh(spark, folder)).where("is_quarantined")
+    fact = _wh(spark, folder).fact_measures().where("is_quarantined")
     age = F.datediff(F.to_date(ts_literal(AS_OF)), F.to_date("transaction_ts"))
     band = F.when(age.isNull(), "unknown")
     for upper, name in AGE_BANDS:

@@ -145,6 +145,12 @@ class Warehouse:
             carry,
         )
 
+    def fact_measures(self, stg: DataFrame | None = None, loaded_at: str | None = None) -> DataFrame:
+        """The fact without its dimension keys, for what only counts or dates
+        its rows: the same rows, and no join with a dimension."""
+        stg = self.staged_transactions() if stg is None else stg
+        return stg.withColumn("is_quarantined", F.col("dq_reason").isNotNull()).withColumn("loaded_at", ts_literal(loaded_at or self.as_of))
+
     def quarantine(self, stg: DataFrame | None = None, rejected_at: str | None = None) -> DataFrame:
         stg = self.staged_transactions() if stg is None else stg
         return quarantine_rows(stg, rejected_at or self.as_of)

@@ -2,9 +2,9 @@
 
 Each job reads a file feed with ``trigger(availableNow=True)`` and keeps its
 progress in a checkpoint folder, so it can be stopped and restarted at any
-batch.  Output is exactly-once: batch outputs are keyed by batch id (ingest),
-merged idempotently (fact upsert), or kept in Spark's checkpointed state
-store and rewritten whole each batch (counts)."""
+batch.  Output is exactly-once: batch outputs are keyed by batch id (ingest,
+daily counts), merged idempotently (fact upsert), or kept in Spark's
+checkpointed state store and rewritten whole each batch (rule failures)."""
 
 from __future__ import annotations
 
@@ -22,9 +22,12 @@ from dimstack.plans.warehouse import DATE_END, DATE_START, Warehouse
 from dimstack.session import cut_lineage
 from dimstack.sources import landing
 from dimstack.sources.fs import FileSystem
+from dimstack.sources.parts import PartedTable, part_names
 from dimstack.sources.raw import loaded_paths, stamp_lineage
+from dimstack.sources.sinks import write_partitioned
 from dimstack.streaming.feeds import (
     LANDING_FEED_SCHEMA,
+    batch_path,
     read_batches,
     read_feed,
     run_available,
@@ -76,12 +79,6 @@ def ingested_rows(w: Warehouse, out_root: str) -> DataFrame:
 BUCKETS = 16
 
 
-def _rank_order():
-    # Later change time wins, then later load; the row key breaks any
-    # remaining tie so a replayed batch keeps the same row.
-    return [F.col("updated_at").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last(), F.col("transaction_pk").desc()]
-
-
 def fact_upsert(
     w: Warehouse,
     feed: str,
@@ -96,113 +93,74 @@ def fact_upsert(
     """Stream raw transaction rows; each batch is staged, resolved to fact
     rows and merged into the stored fact by ``transaction_id``: a row
     replaces the stored one only when it ranks later by parsed
-    ``updated_at`` (NULL lowest), then ``ingestion_ts``.
+    ``updated_at`` (NULL lowest), then ``ingestion_ts``; of rows equal in
+    both, any may stay.
 
-    The stored fact is partitioned by a hash bucket of the id.  A batch
-    reads only the buckets it touches, merges, materialises the result in
-    the checkpoint folder, and replaces just those buckets (dynamic
-    partition overwrite).  A bucket never empties, because the merge never
-    deletes; a replayed batch merges to the same rows."""
+    The stored fact is a :class:`PartedTable` under ``state``, partitioned by
+    a hash bucket of the id; choose ``buckets`` so that one fits a few tasks.
+    A batch reads and replaces only the buckets that it touches.  One that
+    fails leaves the table as it was, and its replay merges to the same rows."""
     spark = w.spark
-    fs = FileSystem(spark, state)
-    stream = read_feed(spark, feed, raw_schema, files_per_batch)
+    table = PartedTable(spark, state, "bucket")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        stg = stage_transactions(batch, w.rates, w.as_of)
+    def fact_rows(raw: DataFrame) -> DataFrame:
+        stg = stage_transactions(raw, w.rates, w.as_of)
         rows = dims.fact_transactions(stg, dim_customer, dim_branch, w.as_of, DATE_START, DATE_END, carry=("ingestion_ts",))
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int"))
-        rows = cut_lineage(rows)
-        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = rows
-        if fs.exists(state):
-            stored = spark.read.parquet(state).where(F.col("bucket").isin(touched)).select(*rows.columns)
-            merged = stored.unionByName(rows)
-        w_id = Window.partitionBy("transaction_id").orderBy(*_rank_order())
-        merged = merged.withColumn("__r", F.row_number().over(w_id)).where("__r = 1").drop("__r")
-        merged = cut_lineage(merged)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(state)
-        )
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int"))
 
-    return run_available(stream, process, checkpoint)
+    if not table.exists():
+        table.replace(fact_rows(spark.createDataFrame([], raw_schema)))
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = cut_lineage(fact_rows(batch))
+        touched = part_names(rows, "bucket")
+        latest = Window.partitionBy("transaction_id").orderBy(F.col("updated_at").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last())
+        merged = table.read(touched).unionByName(rows).withColumn("__r", F.row_number().over(latest))
+        table.replace(merged.where("__r = 1").drop("__r"), touched)
 
-# -------------------------------------------------------------------- counts
+    return run_available(read_feed(spark, feed, raw_schema, files_per_batch), process, checkpoint)
 
 
-def daily_arrivals(
-    w: Warehouse,
-    feed: str,
-    checkpoint: str,
-    out: str,
-    raw_schema,
-    files_per_batch: int = 2,
-    lateness: str | None = None,
-) -> DataFrame:
-    """One-day tumbling windows on ``ingestion_ts``: all rows, rows with a
-    NULL amount, and distinct ids (a streaming de-duplication on
-    ``(day, transaction_id)`` ahead of the count).
-
-    By default no row is ever dropped as late: the window aggregates and
-    one de-duplication entry per (day, id) stay in the state store (RocksDB:
-    off-heap, spilled to local disk, checkpointed) and each batch rewrites
-    the small result table whole.  With ``lateness`` (e.g. ``"2 days"``) a
-    watermark on the load day lets Spark evict finished days, so state stays
-    bounded; rows arriving more than ``lateness`` behind the newest load are
-    then dropped, which is exact for a feed read in load order.  Updated days
-    are merged into the result table batch by batch."""
-    spark = w.spark
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-    mode = "complete" if lateness is None else "update"
+# -------------------------------------------------------------------- counts
 
-    def source():
-        s = read_feed(spark, feed, raw_schema, files_per_batch).withColumn("__day", F.date_trunc("day", "ingestion_ts"))
-        return s if lateness is None else s.withWatermark("__day", lateness)
 
-    day = F.window("__day", "1 day")
+def daily_arrivals(w: Warehouse, feed: str, checkpoint: str, out: str, raw_schema, files_per_batch: int = 2) -> DataFrame:
+    """Per day of ``ingestion_ts``: all rows, rows with a NULL amount, and
+    distinct ids.
 
-    def counts_stream():
-        return source().groupBy(day.alias("w")).agg(
-            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("amount").isNull()).alias("null_amount_rows")
+    Each batch stores the few columns that count, by day, and then counts
+    anew the days that it brought rows for.  So no row is too late, and no
+    state is kept besides the stored rows.  A replayed batch replaces its own
+    rows.  Rows without a load time belong to no day."""
+    spark = w.spark
+    rows_root = f"{out}/rows"
+    table = PartedTable(spark, f"{out}/counts", "load_day")
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("load_day").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct("transaction_id").alias("distinct_ids"),
+            F.count_if("no_amount").alias("null_amount_rows"),
         )
 
-    def ids_stream():
-        return (
-            source()
-            .dropDuplicates(["__day", "transaction_id"])
-            .groupBy(day.alias("w"))
-            .agg(F.count(F.lit(1)).alias("distinct_ids"))
-        )
+    def slim(raw: DataFrame) -> DataFrame:
+        day = F.to_date("ingestion_ts").alias("load_day")
+        return raw.where(F.col("ingestion_ts").isNotNull()).select("transaction_id", F.col("amount").isNull().alias("no_amount"), day)
 
-    fs = FileSystem(spark, out)
-
-    def sink(path):
-        def f(df: DataFrame, batch_id: int) -> None:
-            rows = df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                             *[c for c in df.columns if c != "w"])
-            if mode == "update" and fs.exists(path):
-                # Replace the updated days in the stored result (one row per
-                # day), materialised first so the folder is not overwritten
-                # while it is read.
-                kept = spark.read.parquet(path).join(rows.select("window_start"), "window_start", "left_anti")
-                rows = cut_lineage(kept.unionByName(rows))
-            rows.write.mode("overwrite").parquet(path)
-        return f
-
-    run_available(counts_stream(), sink(f"{out}/counts"), f"{checkpoint}/counts", output_mode=mode)
-    run_available(ids_stream(), sink(f"{out}/ids"), f"{checkpoint}/ids", output_mode=mode)
-    a = spark.read.parquet(f"{out}/counts")
-    b = spark.read.parquet(f"{out}/ids")
-    return a.join(b, ["window_start", "window_end"], "full").select(
-        F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"), "row_count", "distinct_ids", "null_amount_rows"
+    nothing = slim(spark.createDataFrame([], raw_schema))
+    if not table.exists():
+        table.replace(count(nothing))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_partitioned(slim(batch), batch_path(rows_root, batch_id), "load_day", mode="overwrite")
+        stored = read_batches(spark, rows_root, nothing.schema)
+        days = part_names(stored.where(F.col("batch_id") == batch_id), "load_day")
+        table.replace(count(stored.where(F.col("load_day").cast("string").isin(*days))), days)
+
+    run_available(read_feed(spark, feed, raw_schema, files_per_batch), process, checkpoint)
+    start = F.col("load_day").cast("timestamp_ntz")
+    return table.read().select(
+        start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), "row_count", "distinct_ids", "null_amount_rows"
     )
 
 

@@ -46,14 +46,14 @@ def test_stream_counts_equal_batch_counts(spark, sf001):
     assert fails.where("rows <= 0").count() == 0 and fails.count() > 0
 
 
-def test_bounded_state_counts_equal_exact_counts(spark, sf001):
+def test_late_rows_are_counted(spark, sf001):
     from dimstack.session import scratch_path
+    from dimstack.streaming.feeds import write_feed
     from dimstack.streaming.jobs import daily_arrivals
 
-    w = Warehouse(spark, sf001)
-    feed = R._raw_feed(spark, w)
-    schema = w.raw_transactions.schema
-    exact = daily_arrivals(w, feed, scratch_path(spark, "ck_exact"), scratch_path(spark, "exact"), schema)
-    bounded = daily_arrivals(w, feed, scratch_path(spark, "ck_bounded"), scratch_path(spark, "bounded"), schema, lateness="2 days")
-    cols = ["window_start", "row_count", "distinct_ids", "null_amount_rows"]
-    assert sorted(map(tuple, exact.select(*cols).collect())) == sorted(map(tuple, bounded.select(*cols).collect()))
+    raw = Warehouse(spark, sf001).raw_transactions
+    feed = scratch_path(spark, "mixed_feed")
+    write_feed(raw, feed, "transaction_id", files=4)  # every batch has rows of old days
+    got = daily_arrivals(Warehouse(spark, sf001), feed, scratch_path(spark, "ck"), scratch_path(spark, "late"), raw.schema)
+    want = raw.groupBy(F.to_date("ingestion_ts").cast("timestamp_ntz")).agg(F.count(F.lit(1)), F.count_distinct("transaction_id"))
+    assert sorted(map(tuple, got.select("window_start", "row_count", "distinct_ids").collect())) == sorted(map(tuple, want.collect()))
