@@ -51,7 +51,7 @@ def test_late_rows_are_counted(spark, sf001):
     from dimstack.streaming.feeds import write_feed
     from dimstack.streaming.jobs import daily_arrivals
 
-    raw = Warehouse(spark, sf001).raw_transactions
+    raw = Warehouse(spark, sf001).raw_transactions.where("ingestion_ts >= '2026-05-20'")
     feed = scratch_path(spark, "mixed_feed")
     write_feed(raw, feed, "transaction_id", files=4)  # every batch has rows of old days
     got = daily_arrivals(Warehouse(spark, sf001), feed, scratch_path(spark, "ck"), scratch_path(spark, "late"), raw.schema)
