@@ -4,8 +4,8 @@ Ids are coded in blocks.  Each block starts with an empty model and carries a
 checksum, so it can be decoded alone.  For every id three models make a
 prediction: the id that last followed the two ids before it, the one that last
 followed the id before it, and the frequencies of single ids in the segment.
-How far the first two are trusted is learned on the way, for each level of
-confidence; together they cut the coder's range.
+How far the first two are trusted is learned on the way; together they cut the
+coder's range.
 
 All blocks of a segment advance together, one id at a time, as NumPy vectors.
 """
@@ -18,121 +18,109 @@ from collections.abc import Sequence
 
 import numpy as np
 
-MAGIC = b"TIDS1"
+MAGIC = b"TIDS2"
 BLOCK = 4096
 
-_TOTAL, _SINGLE = 24, 20  # bits of the range's parts, and of single-id frequencies
+_SCALE = 20  # bits of the frequencies of single ids, and of the contexts' parts
 _SLOTS = 12  # bits of a context's place in a block's tables
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 40)
-_STEP, _ALL = np.uint64(16), np.uint64(0xFFFFFFFFFFFFFFFF)
+_U = np.uint64
+_WORD, _ALL = _U(32), _U(0xFFFFFFFFFFFFFFFF)
+_SHORT = _U(1 << 32)  # a range below this takes in another word
+#: A context's part of the range, of 2^20, and how fast it follows hits and misses.
+_MOST, _LEAST, _PACE = np.int64(7 << 16), np.int64(1 << 10), 4
 
 
-class _Context:
-    """The id last seen after each context, and the trust in it, by block."""
+class _Contexts:
+    """The id last seen after each context, by block, and the trust in such
+    predictions.  Row 0 is for the two ids before, row 1 for the one before."""
 
     def __init__(self, blocks: int):
-        self.last = np.zeros(blocks << _SLOTS, np.int32)
-        self.sure = np.zeros(blocks << _SLOTS, np.int8)
-        self.trust = np.full(blocks * 4, 1 << 13, np.int32)  # of 2^16, by confidence
-        self.base, self.row = np.arange(blocks) << _SLOTS, np.arange(blocks) * 4
-
-    def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The predicted id and its part of the range, at most 7/16 of it."""
-        self.at = self.base + ((context * 0x9E3779B1 >> 15) & ((1 << _SLOTS) - 1))
-        self.guess, self.level = self.last[self.at], self.sure[self.at]
-        self.cell = self.row + self.level
-        self.odds = self.trust[self.cell]
-        return self.guess, self.odds.astype(np.int64) * 112 + 1
-
-    def learn(self, ids: np.ndarray) -> None:
-        hit = self.guess == ids
-        self.trust[self.cell] = self.odds + (((hit * 65535) - self.odds) >> 5)
-        self.last[self.at] = np.where(hit | (self.level > 1), self.guess, ids)
-        self.sure[self.at] = np.where(hit, np.minimum(self.level + 1, 3), self.level >> 1)
-
-
-class _Mixer:
-    """The range's parts for the next id of every block."""
-
-    def __init__(self, blocks: int):
-        self.pair, self.one = _Context(blocks), _Context(blocks)
-        self.before, self.previous = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        a, room_a = self.pair.predict(self.before * 65599 + self.previous)
-        b, room_b = self.one.predict(self.previous)
-        return a, room_a, b, room_a + room_b
-
-    def learn(self, ids: np.ndarray) -> None:
-        self.pair.learn(ids)
-        self.one.learn(ids)
-        self.before, self.previous = self.previous, ids.astype(np.int64)
-
-
-def _narrow(low, span, start, size):
-    unit = span >> np.uint64(_TOTAL)
-    return low + start.astype(np.uint64) * unit, size.astype(np.uint64) * unit
-
-
-def _settled(low, span, rows):
-    """Of these blocks, those whose top bits are final; a span that straddles
-    them and gets too small is cut short, so that no carry can follow."""
-    part_low, part = low[rows], span[rows]
-    same = (part_low ^ (part_low + part)) < _TOP
-    small = ~same & (part < _BOTTOM)
-    span[rows[small]] = (_ALL - part_low[small] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
-    return rows[same | small]
+        self.seen = np.zeros(2 * blocks << _SLOTS, np.int32)
+        self.trust = np.full((2, blocks), _MOST >> 2)
+        self.slots = (np.arange(2 * blocks) << _SLOTS).reshape(2, -1)
+        self.at, self.older = self.slots.copy(), np.zeros(blocks, np.int64)
+
+    def cut(self, span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The predicted ids, and where the range's part for the first and for
+        both of them ends."""
+        guess = self.seen.take(self.at)
+        parts = self.trust.view(_U) * (span >> _U(_SCALE))
+        return guess, parts[0], parts[0] + parts[1]
+
+    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
+        self.trust += (hit * _MOST + _LEAST - self.trust) >> _PACE
+        self.seen[self.at[0]] = ids
+        self.seen[self.at[1]] = ids
+        own = ids * np.int64(0x9E3779B1)
+        np.add(own, self.older, out=self.at[0])
+        self.at[1] = own
+        self.at >>= 15
+        self.at &= (1 << _SLOTS) - 1
+        self.at += self.slots
+        self.older = own * 5
+
+
+def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids, frequencies over 0 that add up to 2^20, and the place
+    of each id among the distinct ones."""
+    counts = np.bincount(ids)
+    names = np.flatnonzero(counts)
+    place = np.zeros(len(counts), np.int32)
+    place[names] = np.arange(len(names))
+    counts = counts[names]
+    parts = 1 + counts * ((1 << _SCALE) - len(names)) // len(ids)
+    parts[np.argmax(counts)] += (1 << _SCALE) - parts.sum()
+    return names, parts, place
 
 
-def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, and frequencies over 0 that add up to 2^20."""
-    names, counts = np.unique(ids, return_counts=True)
-    parts = 1 + counts * ((1 << _SINGLE) - len(names)) // len(ids)
-    parts[np.argmax(counts)] += (1 << _SINGLE) - parts.sum()
-    return names, parts
+def _carry(words: np.ndarray, used: np.ndarray, rows: np.ndarray) -> None:
+    """Add one to the number that the words of these blocks make up."""
+    at = used[rows]
+    while len(rows):
+        at = at - 1
+        words[rows, at] += np.uint32(1)
+        full = words[rows, at] == 0
+        rows, at = rows[full], at[full]
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """One segment of ids (0 to 2^31 - 1), at most 2^20 different ones."""
+    """One segment of ids (0 to 2^20 - 1)."""
     ids = np.asarray(ids, np.int32)
-    steps = min(BLOCK, len(ids))
-    blocks = -(-len(ids) // steps) if steps else 0
-    if not blocks:
+    if not len(ids):
         return MAGIC + struct.pack("<QIII", 0, 0, 0, 0)
-    names, parts = _frequencies(ids)
+    if ids.min() < 0 or ids.max() >= 1 << _SCALE:
+        raise ValueError("ids must be from 0 to 2^20 - 1")
+    steps = min(BLOCK, len(ids))
+    blocks = -(-len(ids) // steps)
+    names, parts, place = _frequencies(ids)
     table = zlib.compress(np.concatenate([np.diff(names, prepend=0), parts]).astype("<u4").tobytes(), 6)
     padded = np.full(blocks * steps, ids[-1], np.int32)
     padded[: len(ids)] = ids
-    lines = np.ascontiguousarray(padded.reshape(blocks, steps).T)
+    lines = np.ascontiguousarray(place.take(padded).reshape(blocks, steps).T)
 
-    ends = np.concatenate([[0], np.cumsum(parts)])
-    place = np.zeros(int(names[-1]) + 1, np.int32)
-    place[names] = np.arange(len(names))
-    mixer = _Mixer(blocks)
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, _ALL, np.uint64)
-    words, used = np.zeros((blocks, 2 * steps + 8), "<u2"), np.zeros(blocks, np.int64)
-    everyone = np.arange(blocks)
+    before, parts = (np.cumsum(parts) - parts).astype(_U), parts.astype(_U)
+    contexts = _Contexts(blocks)
+    low, span = np.zeros(blocks, _U), np.full(blocks, _ALL)
+    words, used = np.zeros((blocks, steps + 2), "<u4"), np.zeros(blocks, np.int64)
     for line in lines:
-        a, room_a, b, rooms = mixer.parts()
-        rest, at = (1 << _TOTAL) - rooms, place[line]
-        start = rooms + (ends[at] * rest >> _SINGLE)
-        size = rooms + (ends[at + 1] * rest >> _SINGLE) - start
-        for guess, begin, end in ((b, room_a, rooms), (a, 0, room_a)):
-            hit = guess == line
-            start, size = np.where(hit, begin, start), np.where(hit, end - begin, size)
-        low, span = _narrow(low, span, start, size)
-        rows = _settled(low, span, everyone)
-        while len(rows):
-            words[rows, used[rows]] = low[rows] >> np.uint64(48)
-            used[rows] += 1
-            low[rows] <<= _STEP
-            span[rows] <<= _STEP
-            rows = _settled(low, span, rows)
-        mixer.learn(line)
-    for _ in range(4):
-        words[everyone, used] = low >> np.uint64(48)
+        guess, first, both = contexts.cut(span)
+        unit = (span - both) >> _U(_SCALE)
+        start, size = both + before.take(line) * unit, parts.take(line) * unit
+        two, one = hit = guess == line
+        start, size = np.where(one, first, start), np.where(one, both - first, size)
+        start, span = np.where(two, _U(0), start), np.where(two, first, size)
+        low += start
+        _carry(words, used, np.flatnonzero(low < start))
+        rows = np.flatnonzero(span < _SHORT)
+        words[rows, used[rows]] = low[rows] >> _WORD
+        used[rows] += 1
+        low[rows] <<= _WORD
+        span[rows] <<= _WORD
+        contexts.learn(line, hit)
+    for _ in range(2):
+        words[np.arange(blocks), used] = low >> _WORD
         used += 1
-        low <<= _STEP
+        low <<= _WORD
     sums = [zlib.crc32(padded[k : k + steps].astype("<u4").tobytes()) for k in range(0, len(padded), steps)]
     head = MAGIC + struct.pack("<QIII", len(ids), steps, blocks, len(table))
     index = np.stack([used, sums]).astype("<u4").tobytes()
@@ -151,43 +139,34 @@ def decode(segment: bytes, chosen: Sequence[int] | None = None) -> np.ndarray:
     names, parts = np.frombuffer(zlib.decompress(segment[25:at]), "<u4").astype(np.int64).reshape(2, -1)
     names = np.cumsum(names).astype(np.int32)
     used, sums = np.frombuffer(segment, "<u4", 2 * blocks, at).astype(np.int64).reshape(2, -1)
-    data = np.frombuffer(segment, "<u2", used.sum(), at + 8 * blocks)
+    data = np.frombuffer(segment, "<u4", used.sum(), at + 8 * blocks).astype(_U)
     chosen = np.arange(blocks) if chosen is None else np.asarray(chosen)
     cursor = (np.cumsum(used) - used)[chosen]
-    data = np.concatenate([data, np.zeros(8, "<u2")]).astype(np.uint64)
 
-    ends = np.concatenate([[0], np.cumsum(parts)])
     owner = np.repeat(np.arange(len(names), dtype=np.int32), parts)
-    mixer = _Mixer(len(chosen))
-    low, span = np.zeros(len(chosen), np.uint64), np.full(len(chosen), _ALL, np.uint64)
-    code = np.zeros(len(chosen), np.uint64)
-    for _ in range(4):
-        code = (code << _STEP) | data[cursor]
-        cursor += 1
-    lines, everyone = np.zeros((steps, len(chosen)), np.int32), np.arange(len(chosen))
-    for k in range(steps):
-        a, room_a, b, rooms = mixer.parts()
-        rest = (1 << _TOTAL) - rooms
-        value = np.minimum((code - low) // (span >> np.uint64(_TOTAL)), np.uint64((1 << _TOTAL) - 1)).astype(np.int64)
-        single = np.maximum((((value - rooms + 1) << _SINGLE) - 1) // rest, 0)
-        at = owner[single]
-        start = rooms + (ends[at] * rest >> _SINGLE)
-        size = rooms + (ends[at + 1] * rest >> _SINGLE) - start
-        line = names[at]
-        for guess, begin, end in ((b, room_a, rooms), (a, 0, room_a)):
-            hit = value < end
-            start, size, line = np.where(hit, begin, start), np.where(hit, end - begin, size), np.where(hit, guess, line)
-        low, span = _narrow(low, span, start, size)
-        rows = _settled(low, span, everyone)
-        while len(rows):
-            code[rows] = (code[rows] << _STEP) | data[cursor[rows]]
-            cursor[rows] += 1
-            low[rows] <<= _STEP
-            span[rows] <<= _STEP
-            rows = _settled(low, span, rows)
-        lines[k] = line
-        mixer.learn(line)
-    ids = np.ascontiguousarray(lines.T)
+    before, parts = (np.cumsum(parts) - parts).astype(_U), parts.astype(_U)
+    contexts = _Contexts(len(chosen))
+    span = np.full(len(chosen), _ALL)
+    code = (data[cursor] << _WORD) | data[cursor + 1]  # as seen from the range's start
+    cursor += 2
+    lines = np.zeros((steps, len(chosen)), np.int32)
+    for line in lines:
+        guess, first, both = contexts.cut(span)
+        unit = (span - both) >> _U(_SCALE)
+        two, either = code < first, code < both
+        single = owner.take(np.minimum((code - both) // unit, _U((1 << _SCALE) - 1)).astype(np.int64))
+        start, size = both + before.take(single) * unit, parts.take(single) * unit
+        start, size = np.where(either, first, start), np.where(either, both - first, size)
+        code -= np.where(two, _U(0), start)
+        span = np.where(two, first, size)
+        line[:] = np.where(two, guess[0], np.where(either, guess[1], single))
+        rows = np.flatnonzero(span < _SHORT)
+        # Only a damaged block can ask for words beyond the last.
+        code[rows] = (code[rows] << _WORD) | data.take(cursor[rows], mode="clip")
+        cursor[rows] += 1
+        span[rows] <<= _WORD
+        contexts.learn(line, guess == line)
+    ids = names.take(lines.T)
     for block, own in zip(chosen, ids):
         if zlib.crc32(own.astype("<u4").tobytes()) != sums[block]:
             raise ValueError(f"wrong checksum in block {block}")

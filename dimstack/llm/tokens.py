@@ -13,7 +13,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Characters whose classes can't differ between Unicode versions, in runs
 #: short enough for either library.  Other texts go to the reference encoder.
 _PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa0-ɏ‐-‧]*")
-_LONG_SPACE = re.compile(r"\s{1000}")
+_LONG_SPACE = re.compile(r"\s{4}")  # in every 250th character
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -42,7 +42,7 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     fast = tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
-        if _PLAIN.fullmatch(text) and not _LONG_SPACE.search(text) and not any(x in text for x in special):
+        if _PLAIN.fullmatch(text) and not _LONG_SPACE.search(text[::250]) and not any(x in text for x in special):
             return fast.encode_ordinary(text)
         return exact.encode(text, add_special_tokens=False).ids
 
