@@ -19,7 +19,9 @@ from dimstack.llm import range_coder
 from dimstack.llm.tables import small_batches
 from dimstack.llm.tokens import encoder
 
-#: Ids from which a segment is full; it ends with a whole document.
+#: Ids from which a segment is full; it ends with a whole document.  The last
+#: one of a task takes in a remainder of up to half as many: short segments
+#: take nearly as long to code as full ones.
 SEGMENT_IDS = 1 << 22
 SCHEMA = "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, coded binary"
 
@@ -47,9 +49,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                 doc_ids.append(doc_id)
                 ids.append(np.array([*encode(text), end_id], np.int32))
                 size += len(ids[-1])
-                if size >= SEGMENT_IDS:
-                    yield _segment(part, number, doc_ids, ids)
-                    number, size, doc_ids, ids = number + 1, 0, [], []
+                if size >= SEGMENT_IDS * 3 // 2:
+                    ends = np.cumsum([len(x) for x in ids])
+                    full = int(np.searchsorted(ends, SEGMENT_IDS)) + 1
+                    yield _segment(part, number, doc_ids[:full], ids[:full])
+                    number, size, doc_ids, ids = number + 1, size - int(ends[full - 1]), doc_ids[full:], ids[full:]
         if ids:
             yield _segment(part, number, doc_ids, ids)
 
