@@ -34,43 +34,51 @@ class Vocabulary(dict):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
-        self.ids = stored["model"]["vocab"]
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in stored["model"]["merges"]]
-        self.ranks = {pair: k for k, pair in enumerate(merges)}
+        ids = stored["model"]["vocab"]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"]]
+        self.ranks = {ids[a] << 32 | ids[b]: k for k, (a, b) in enumerate(merges)}
+        self.merged = [ids[a + b] for a, b in merges]
         byte = byte_of_symbol()
-        self.symbol = {b: s for s, b in byte.items()}
+        self.of_byte = {b: ids[s] for s, b in byte.items()}
         self.special = {x["content"]: x["id"] for x in stored["added_tokens"]}
-        self.strings = {k: bytes(map(byte.__getitem__, word)) for word, k in self.ids.items() if word not in self.special}
+        self.strings = {k: bytes(map(byte.__getitem__, word)) for word, k in ids.items() if word not in self.special}
         self.strings |= {k: word.encode() for word, k in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
         self.pieces = regex.compile(PIECES)
 
-    def merge(self, symbols: list[str]) -> list[str]:
-        n = len(symbols)
+    def merge(self, symbols: list[int]) -> list[int]:
+        """Merge the ids of single bytes.  A queue entry holds a merge's rank
+        above the place of its left symbol; a pair's key has the left id above
+        the right one.  Merged-away symbols become -1."""
+        rank_of, n = self.ranks.get, len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        ranks = self.ranks
-        queue = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        queue = [
+            rank << 32 | i for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(a << 32 | b)) is not None
+        ]
         heapify(queue)
         while queue:
-            _, i, left, right = heappop(queue)
+            entry = heappop(queue)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
             j = after[i]
-            if j >= n or symbols[i] != left or symbols[j] != right:
+            if j == n or symbols[i] < 0 or rank_of(symbols[i] << 32 | symbols[j]) != rank:
                 continue
-            symbols[i], symbols[j] = left + right, ""
-            after[i] = after[j]
-            if after[j] < n:
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < n and (pair := (symbols[a], symbols[b])) in ranks:
-                    heappush(queue, (ranks[pair], a, *pair))
-        return [s for s in symbols if s]
+            symbols[i] = new = self.merged[rank]
+            symbols[j] = -1
+            after[i] = j = after[j]
+            if j < n:
+                before[j] = i
+                if (rank := rank_of(new << 32 | symbols[j])) is not None:
+                    heappush(queue, rank << 32 | i)
+            h = before[i]
+            if h >= 0 and (rank := rank_of(symbols[h] << 32 | new)) is not None:
+                heappush(queue, rank << 32 | h)
+        return [s for s in symbols if s >= 0]
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
-        symbols = self.merge([self.symbol[b] for b in piece.encode("utf-8")])
-        self[piece] = found = tuple(self.ids[s] for s in symbols)
+        self[piece] = found = tuple(self.merge([self.of_byte[b] for b in piece.encode("utf-8")]))
         return found
 
     def encode(self, text: str) -> np.ndarray:
