@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimstack.llm.tables import small_batches
-from dimstack.llm.tokens import PIECES, byte_of_symbol
+from dimstack.llm.tokens import PIECES, byte_of_symbol, is_plain, plain_pieces
 
 #: Pieces that a worker remembers at most; then it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 class Vocabulary(dict):
@@ -45,7 +45,7 @@ class Vocabulary(dict):
         self.strings |= {k: word.encode() for word, k in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
-        self.pieces = regex.compile(PIECES)
+        self.pieces, self.plain_pieces = regex.compile(PIECES), plain_pieces()
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Merge the ids of single bytes.  A queue entry holds a merge's rank
@@ -83,8 +83,9 @@ class Vocabulary(dict):
 
     def encode(self, text: str) -> np.ndarray:
         parts = self.split.split(text) if self.split else [text]
+        pieces = (self.plain_pieces if is_plain(text) else self.pieces).findall
         ids = (
-            (self.special[part],) if part in self.special else chain.from_iterable(map(self.__getitem__, self.pieces.findall(part)))
+            (self.special[part],) if part in self.special else chain.from_iterable(map(self.__getitem__, pieces(part)))
             for part in parts
         )
         return np.fromiter(chain.from_iterable(ids), np.int32)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -16,6 +17,19 @@ _PLAIN = re.compile(r"[\t\n\r\x20-\x7e\xa0-ɏ‐-‧]*")
 _LONG_SPACE = re.compile(r"\s{4}")  # in every 250th character
 
 
+
+def is_plain(text: str) -> bool:
+    return _PLAIN.fullmatch(text) is not None
+
+
+def plain_pieces() -> re.Pattern:
+    """``PIECES`` for plain texts, in the standard library, which is faster."""
+    plain = [c for c in map(chr, range(0x2028)) if is_plain(c)]
+    letters, numbers = ("".join(c for c in plain if unicodedata.category(c)[0] == kind) for kind in "LN")
+    others = PIECES.replace(r"[^\s\p{L}\p{N}]", rf"[^\s{letters}{numbers}]")
+    return re.compile(others.replace(r"\p{L}", f"[{letters}]").replace(r"\p{N}", f"[{numbers}]"))
+
+
 def byte_of_symbol() -> dict[str, int]:
     """The printable character that stands for each byte in a vocabulary file:
     visible Latin-1 characters for themselves, the others from U+0100 on."""
