@@ -120,12 +120,15 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add to ``doc_id`` and ``ids`` the ``text`` that they stand for.  Null
-    ids give an empty text."""
+    ids count as none and give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(tokenizer)
         for batch in batches:
-            texts = [vocabulary.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            ids = batch.column("ids")
+            ends, flat = ids.offsets.to_pylist(), ids.values.to_numpy()
+            texts = [vocabulary.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return small_batches(encoded).select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    known = small_batches(encoded).select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    return known.mapInArrow(run, "doc_id long, ids array<int>, text string")
