@@ -35,6 +35,8 @@ from dimstack.operators.staging import (
     dq_reason,
     flag_name_mismatch,
     flag_rules,
+    stage_branches as _stage_branches,
+    stage_customers as _stage_customers,
     stage_transactions as _stage,
     transaction_rules,
     type_customers,
@@ -652,19 +654,29 @@ def profile_name_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def defect_profile(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """All defect counts of the raw feeds as ``(metric, computed)``; a metric
     is named after its feed and the column of the profile that it is from."""
-    conflicts = profiling.profile_conflicts(customers, "customer_id", ["email", "phone_number", "birth_date", "income_band", "kyc_status"])
+    conflicts = profiling.profile_conflicts(customers, "customer_id", ["email", "phone_number", "birth_date", "occupation", "income_band", "kyc_status"])
+    currencies = profiling.value_counts(transactions, "currency", F.upper("currency"))
+    inactive_customers = _stage_customers(customers).where("customer_status = 'INACTIVE'")
+    inactive_branches = _stage_branches(branches).where("branch_status = 'INACTIVE'")
     profiles = [
+        ("transactions", transactions.agg(F.count(F.lit(1)).alias("total_rows"))),
         ("transactions", profiling.profile_duplicates(transactions, "transaction_id", "updated_at", "")),
         ("transactions", profiling.profile_invalid_values(transactions)),
         ("transactions", profiling.profile_lag(transactions)),
         ("customers", profiling.profile_duplicates(customers, "customer_id", "registration_date", "")),
         ("customers", profiling.profile_status_share(customers, "customer_status", "")),
+        ("transactions.customer_id", profiling.profile_foreign_keys(transactions, customers, "customer_id", "C99999")),
+        ("transactions.branch_id", profiling.profile_foreign_keys(transactions, branches, "branch_id", "B999")),
+        ("transactions.currency", currencies.agg(*[F.coalesce(F.sum(F.when(F.col("value") == c, F.col("rows"))), F.lit(0)).alias(c) for c in ("USD", "IDR")])),
+        ("transactions.inactive_customer", profiling.count_references(transactions, inactive_customers, "customer_id", F.lit(True))),
+        ("transactions.inactive_branch", profiling.count_references(transactions, inactive_branches, "branch_id", F.lit(True))),
+        ("branches", profiling.profile_duplicates(branches, "branch_id", "branch_status", "")),
         ("branches", profiling.profile_status_share(branches, "branch_status", "")),
         ("branches", profiling.profile_name_consistency(branches).agg(F.count(F.lit(1)).alias("names_without_city"))),
     ]
     out = conflicts.select(F.concat(F.lit("customers.conflicting_"), "attribute").alias("metric"), F.col("conflicting_ids").cast("double").alias("computed"))
     for feed, profile in profiles:
-        names = [f.name for f in profile.schema if f.name != "table_name"]
+        names = [f.name for f in profile.schema if f.name not in ("table_name", "key_column")]
         pairs = F.array(*[F.struct(F.lit(f"{feed}.{n}").alias("metric"), F.col(n).cast("double").alias("computed")) for n in names])
         out = out.unionByName(profile.select(F.explode(pairs).alias("m")).select("m.*"))
     return out

@@ -144,3 +144,30 @@ def test_profile_lag_and_future_dates_match_python(spark, data_dir):
         vals = [v for v in vals if v is not None]
         assert fut[col].future_rows == sum(v > ref for v in vals)
         assert fut[col].max_value == max(vals)
+
+
+def test_defect_profile_counts_broken_and_inactive_references(spark):
+    transactions = spark.createDataFrame(
+        [("T1", "C1", "B1", "usd"), ("T1", "C99999", "B999", "IDR"), ("T2", "C2", "B2", "USD"), ("T3", "C2", None, None)],
+        "transaction_id string, customer_id string, branch_id string, currency string",
+    )
+    for c in ("transaction_date", "updated_at", "transaction_status", "promo_code"):
+        transactions = transactions.withColumn(c, F.lit(None).cast("string"))
+    transactions = transactions.withColumn("amount", F.lit(1).cast("decimal(18,4)"))
+    loaded = F.lit("2026-01-01").cast("timestamp_ntz")
+
+    def feed(columns, rows):
+        given = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns[0]))
+        return given.select("*", *[F.lit("x").alias(c) for c in columns[1] if c not in columns[0]], loaded.alias("ingestion_ts"), F.lit("f").alias("source_file"))
+
+    customers = feed((["customer_id", "customer_status", "occupation"], R.CUSTOMER_COLUMNS), [("C1", "ACTIVE", "Doctor"), ("C1", "ACTIVE", "Teacher"), ("C2", "inactive", "Doctor")])
+    branch_columns = ["branch_id", "branch_name", "region", "branch_status", "branch_type", "opening_date", "manager_name", "city"]
+    branches = feed((["branch_id", "branch_status"], branch_columns), [("B1", "INACTIVE"), ("B1", "INACTIVE"), ("B2", "ACTIVE")])
+    found = {r.metric: r.computed for r in R.defect_profile(transactions, customers, branches).collect()}
+    expected = {
+        "transactions.total_rows": 4, "branches.rows_involved": 2, "customers.conflicting_occupation": 1,
+        "transactions.customer_id.sentinel_rows": 1, "transactions.branch_id.sentinel_rows": 1,
+        "transactions.currency.USD": 2, "transactions.currency.IDR": 1,
+        "transactions.inactive_customer.rows": 2, "transactions.inactive_branch.rows": 1,
+    }
+    assert {k: found.get(k) for k in expected} == expected
