@@ -23,9 +23,9 @@ from dimstack.llm.words import text_blocks, windows, word_hashes
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|>»•·"
 BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (use|service)|privacy policy|cookie|enable javascript|click here|"
-    r"sign (in|up)|log ?in|subscribe|newsletter|share (this|on)|read more|skip to (main )?content",
-    re.ASCII | re.IGNORECASE,
+    r"\b(all rights reserved|terms of (use|services?)|privacy policy|cookies?|enable javascript|click here|"
+    r"sign (in|into|up)|log ?in(to)?|logins?|(un)?subscribe[drs]?|newsletters?|share (this|on)|read more|skip to (main )?content)\b",
+    re.IGNORECASE,
 )
 #: Words in a line of boilerplate at most; marks, separators and shouted words
 #: per word from which a line fails; share of a text's words that may go.
