@@ -67,7 +67,7 @@ def _judge(text: str, words: np.ndarray) -> tuple:
     n = len(words)
     seen, doubled, lost, good = set(), 0, 0, []
     for line in text.split("\n"):
-        held = not (line.isspace() or not line)
+        held = line.strip(" \t\n\v\f\r") != ""
         doubled += held and line in seen
         seen.add(line)
         fault = line_fault(line) if held else None
