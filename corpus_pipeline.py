@@ -7,14 +7,15 @@ before it kept, and is written to shared storage before the next one starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimstack.llm.exact_duplicates import exact_duplicates
-from dimstack.llm.near_duplicates import near_duplicates
+from dimstack.llm.near_duplicates import near_groups
 from dimstack.llm.packing import pack_documents
 from dimstack.llm.quality import clean_documents
 from dimstack.llm.queries import vocabulary_file
 from dimstack.llm.secrets import redact_documents
-from dimstack.llm.tables import documents, stored
+from dimstack.llm.tables import documents, kept_rows, row_key, stored
 
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,12 +25,12 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return kept_rows(docs, exact_duplicates(docs).select(row_key(F.col("digest")).alias("row_key"), "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return kept_rows(docs, near_groups(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimstack.llm.tables import ascii_lower
+from dimstack.llm.tables import ascii_lower, row_key, text_digest
 
 #: Phrases that name a license family wherever they stand.
 PHRASES = {
@@ -61,53 +61,55 @@ def template_pairs(spark: SparkSession) -> DataFrame:
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
-    """Places of phrases and notices: ``doc_id``, ``label``, ``phrase`` (true
+    """Places of phrases and notices in ``docs`` (``row_key``, ``text``), once
+    for rows that share a key: ``row_key``, ``label``, ``phrase`` (true
     for :data:`PHRASES`), ``start`` and ``end`` (words, from 0, end included),
     ``coverage`` (found part of the template)."""
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), F.lit(0))
     # The outer form keeps Spark from testing the word list's size first,
     # which would split every text twice.
-    pairs = docs.select("doc_id", words.alias("words")).select("doc_id", "words", F.posexplode_outer("words").alias("i", "word"))
+    pairs = docs.select("row_key", words.alias("words")).select("row_key", "words", F.posexplode_outer("words").alias("i", "word"))
     pairs = pairs.withColumn("next", F.get("words", F.col("i") + 1)).withColumn("hash", F.xxhash64("word", "next"))
     known = F.broadcast(template_pairs(docs.sparkSession))  # a few hundred rows, whatever the corpus
     same = (pairs["hash"] == known["hash"]) & (pairs["word"] == known["first"]) & (pairs["next"] == known["second"])
     votes = (
         pairs.join(known, same)
-        .groupBy("doc_id", "template", "label", "phrase", "pairs", (F.col("i") - F.col("place")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("i").alias("start"), (F.max("i") + 1).alias("end"))
+        .groupBy("row_key", "template", "label", "phrase", "pairs", (F.col("i") - F.col("place")).alias("diagonal"))
+        .agg(F.size(F.collect_set("place")).alias("votes"), F.min("i").alias("start"), (F.max("i") + 1).alias("end"))
     )
     phrases = votes.where("phrase AND votes = pairs")
 
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("row_key", "template").orderBy("diagonal")
     opens = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT, F.lit(True)).cast("int")
     notices = (
         votes.where("NOT phrase")
         .withColumn("opens", opens)
         .withColumn("band", F.sum("opens").over(along))
-        .groupBy("doc_id", "template", "label", "phrase", "pairs", "band")
+        .groupBy("row_key", "template", "label", "phrase", "pairs", "band")
         .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
         .where((F.col("votes") >= COVERAGE * F.col("pairs")) & (F.col("end") - F.col("start") <= F.col("pairs") + SHIFT))
     )
-    columns = ["doc_id", "label", "phrase", "start", "end", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("coverage")]
+    columns = ["row_key", "label", "phrase", "start", "end", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("coverage")]
     return phrases.select(*columns).unionByName(notices.select(*columns))
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
     """Licenses that each text names or grants.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns
-    are ignored and a null text counts as empty.  Returns one row per document:
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and a null
+    text counts as empty.  Returns one row per row, also where a ``doc_id`` is
+    null or repeated:
     ``doc_id``, ``n_words``, ``n_base`` (places of :data:`PHRASES`),
     ``first_word`` and ``last_word`` (their smallest and largest start, else
     null), ``base_labels``, ``labels`` (those of notices too; sorted,
     comma-joined, empty if none), ``score`` (best coverage of a template, 0 if
     none counts).  An empty table gives no rows."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", row_key(text_digest()).alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
     base = F.col("phrase")
     def joined(labels):
         return F.array_join(F.array_sort(F.collect_set(labels)), ",")
 
-    found = license_spans(docs).groupBy("doc_id").agg(
+    found = license_spans(docs).groupBy("row_key").agg(
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
@@ -115,5 +117,5 @@ def license_scan(docs: DataFrame) -> DataFrame:
         joined(F.col("label")).alias("labels"),
         F.max("coverage").alias("score"),
     )
-    sizes = docs.select("doc_id", F.regexp_count(ascii_lower(F.col("text")), F.lit(WORD)).cast("long").alias("n_words"))
-    return sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    sizes = docs.select("doc_id", "row_key", F.regexp_count(ascii_lower(F.col("text")), F.lit(WORD)).cast("long").alias("n_words"))
+    return sizes.join(found, "row_key", "left").drop("row_key").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

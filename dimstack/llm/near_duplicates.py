@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimstack.llm.components import connected_components
-from dimstack.llm.tables import small_batches, stored
+from dimstack.llm.tables import row_key, small_batches, stored, text_digest
 from dimstack.llm.words import scramble, shingles, text_blocks, word_hashes
 
 BANDS, BAND_ROWS = 25, 5
@@ -75,8 +75,8 @@ def _describe(width: int) -> Callable:
                     keys = scramble(keys + column)
                 bands.append(keys.view(np.int64) if len(s) else keys.view(np.int64)[:0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(bands, pa.int64())],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(bands, pa.int64())],
+                ["doc_id", "row_key", "n_shingles", "digest", "bands"],
             )
 
     return run
@@ -90,13 +90,13 @@ def _expand(width: int) -> Callable:
             sets = list(_sets(batch, width))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    batch.column("row"),
                     batch.column("cells"),
                     _lists([s.view(np.int64) for s in sets], pa.int64()),
                     # A byte of each minimum is enough to compare signatures.
                     pa.array([signature(s).astype(np.uint8).tobytes() for s in sets], pa.binary()),
                 ],
-                ["doc_id", "cells", "shingles", "signature"],
+                ["row", "cells", "shingles", "signature"],
             )
 
     return run
@@ -129,7 +129,7 @@ def _link(percent: int) -> Callable:
         table = table.combine_chunks()
         sets = [x.values.to_numpy(zero_copy_only=False) for x in table["shingles"]]
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(sets), -1)
-        links = bucket_links(table["doc_id"].to_numpy(), sets, signatures, percent)
+        links = bucket_links(table["row"].to_numpy(), sets, signatures, percent)
         return pa.table({"u": pa.array([a for a, _ in links], pa.int64()), "v": pa.array([b for _, b in links], pa.int64())})
 
     return run
@@ -137,53 +137,63 @@ def _link(percent: int) -> Callable:
 
 def shared_buckets(classes: DataFrame) -> DataFrame:
     """Buckets that hold two classes or more, once for each different set of
-    members: ``doc_id`` and the ``cells`` in which it is to be compared."""
-    members = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    members: ``row`` and the ``cells`` in which it is to be compared."""
+    members = classes.select("row", F.posexplode("bands").alias("band", "key"))
     buckets = (
         members.groupBy("band", "key")
-        .agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("content"), F.min("doc_id").alias("first"))
+        .agg(F.count("*").alias("size"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("content"), F.min("row").alias("first"))
         .where("size > 1")
         .groupBy("size", "content", "first")
         .agg(F.min(F.struct("band", "key")).alias("bucket"))
         .select("bucket.*", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     )
-    own = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64(F.lit(1), "row"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    cells = members.join(buckets, ["band", "key"]).select("doc_id", "band", "key", own.alias("own"), other)
+    cells = members.join(buckets, ["band", "key"]).select("row", "band", "key", own.alias("own"), other)
     cell = F.struct("band", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    return cells.groupBy("doc_id").agg(F.collect_list(cell).alias("cells"))
+    return cells.groupBy("row").agg(F.collect_list(cell).alias("cells"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose sets of ``width``-word shingles overlap by at
-    least ``percent`` of their union, directly or through others.
-
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns
-    are ignored.  Returns one row per document: ``doc_id``, ``n_shingles``,
-    ``component_id`` (smallest ``doc_id`` of the group), ``kept`` (true for that
-    one).  A text with fewer words than ``width`` is one shingle; a null, empty
-    or blank text has none and stays on its own.  An empty table gives no rows."""
+def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """:func:`near_duplicates` with the ``row_key`` of each row."""
     text = F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text")
-    texts = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    found = stored(texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, digest binary, bands array<long>"), "near-sets")
-
-    sets = found.where("n_shingles > 0")
-    classes = sets.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    first = sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    cells = shared_buckets(first)
+    texts = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), row_key(text_digest()).alias("row_key"), text)
+    found = texts.mapInArrow(_describe(width), "doc_id long, row_key string, n_shingles long, digest binary, bands array<long>")
+    # A text without shingles is only like its own repeated rows.
+    own = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.col("row_key").cast("binary"))
+    # The row numbers are fixed once they are written.
+    found = stored(found.withColumn("digest", own).withColumn("row", F.monotonically_increasing_id()), "near-sets")
+
+    # Smallest doc_id first, null last.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    classes = found.groupBy("digest").agg(F.min(order).alias("first"))
+    first = found.where("n_shingles > 0").join(classes.select(F.col("first.row").alias("row")), "row", "left_semi")
+    cells = shared_buckets(first).join(first.select("row", "row_key"), "row")
     cell_type = cells.schema["cells"].dataType.simpleString()
     compared = (
-        texts.join(cells, "doc_id")
-        .mapInArrow(_expand(width), f"doc_id long, cells {cell_type}, shingles array<long>, signature binary")
-        .select("doc_id", "shingles", "signature", F.explode("cells").alias("cell"))
+        texts.select("row_key", "text").join(cells, "row_key").dropDuplicates(["row_key"])
+        .mapInArrow(_expand(width), f"row long, cells {cell_type}, shingles array<long>, signature binary")
+        .select("row", "shingles", "signature", F.explode("cells").alias("cell"))
     )
     links = compared.groupBy("cell").applyInArrow(_link(percent), "u long, v long")
     groups = connected_components(links)
-
-    labelled = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "class_id").alias("component_id")
+    groups = groups.union(groups.select("component", "component")).distinct()  # with the smallest node of each
+    linked = classes.join(groups, F.col("first.row") == F.col("node")).select("digest", "first", "component")
+    chosen = linked.groupBy("component").agg(F.min("first").alias("chosen"))
+    chosen = linked.select("digest", "component").join(chosen, "component").select("digest", "chosen")
+    labelled = classes.join(chosen, "digest", "left").select("digest", F.coalesce("chosen", "first").alias("first"))
+    return found.join(labelled, "digest").select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"), "row_key"
     )
-    component = F.coalesce("component_id", "doc_id")
-    return found.join(labelled, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, component).otherwise(F.col("doc_id")).alias("component_id")
-    ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose sets of ``width``-word shingles overlap by at
+    least ``percent`` of their union, directly or through others.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
+    one row per row, also where a ``doc_id`` is null or repeated: ``doc_id``, ``n_shingles``,
+    ``component_id`` (smallest ``doc_id`` of the group), ``kept`` (true for one
+    row of it).  A text with fewer words than ``width`` is one shingle; a null, empty
+    or blank text has none and stays on its own.  An empty table gives no rows."""
+    return near_groups(docs, width, percent).drop("row_key")

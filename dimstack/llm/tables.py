@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimstack.session import scratch_path
@@ -45,6 +45,29 @@ def ascii_lower(text):
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
 
 
+def text_digest() -> Column:
+    return F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
+
+
+def row_key(digest: Column) -> Column:
+    """Names a row by its ``doc_id``, which may be null or repeated, and the
+    digest of its text.  Only repeated rows share a key."""
+    return F.concat(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("-")), F.lit(" "), digest)
+
+
+def kept_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` (``row_key``, ``kept``) keeps; one
+    of those that share a key."""
+    keys = judged.groupBy("row_key").agg(F.count("*").alias("n"), F.max("kept").alias("kept")).where("n > 1 OR NOT kept")
+    keys = stored(keys, "settled-rows")
+    keyed = docs.withColumn("row_key", row_key(text_digest()))
+    out = keyed.join(keys, "row_key", "left_anti")
+    repeated = keys.where("kept")
+    if not repeated.isEmpty():
+        out = out.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return out.select(docs.columns)
+
+
 def rewrite_texts(docs: DataFrame, rewrite: Callable[[pa.Array], list[str | None]]) -> DataFrame:
     """Replace ``text`` by what ``rewrite`` makes of each batch of texts (null
     as empty), and drop the rows for which that is None.  All other columns
