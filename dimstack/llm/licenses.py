@@ -5,13 +5,14 @@ places where the same pair stands in a license template.  A match at text
 position ``i`` and template position ``p`` votes for the diagonal ``i - p``: a
 notice that stands in the text unchanged puts all its votes on one diagonal.
 Inserted or missing words shift the rest of it a little, so votes of
-neighbouring diagonals are added up, and a span counts when enough of the
-template is found in it.
+neighbouring diagonals are added up, less the pairs that such an edit breaks,
+and a span counts when enough of the template is found in it.  Words that tell
+licenses apart must be the same in both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimstack.llm.tables import ascii_lower, row_key, text_digest
@@ -47,6 +48,11 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Part of a notice's word pairs that must be found, and how many words may be
 #: inserted or missing between two parts of it.
 COVERAGE, SHIFT = 0.9, 3
+#: Words that tell one license or version from another.
+TELLING = (
+    r"^([0-9]+|nc|sa|nd|non|noncommercial|commercial|share|sharealike|noderivs|noderivatives|no|"
+    r"lesser|library|affero|gnu|apache|mit|mozilla|cc|creative)$"
+)
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
@@ -60,6 +66,10 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema).withColumn("hash", F.xxhash64("first", "second"))
 
 
+def telling_words(words: Column) -> Column:
+    return F.filter(words, lambda word: word.rlike(TELLING))
+
+
 def license_spans(docs: DataFrame) -> DataFrame:
     """Places of phrases and notices in ``docs`` (``row_key``, ``text``), once
     for rows that share a key: ``row_key``, ``label``, ``phrase`` (true
@@ -75,7 +85,10 @@ def license_spans(docs: DataFrame) -> DataFrame:
     votes = (
         pairs.join(known, same)
         .groupBy("row_key", "template", "label", "phrase", "pairs", (F.col("i") - F.col("place")).alias("diagonal"))
-        .agg(F.size(F.collect_set("place")).alias("votes"), F.min("i").alias("start"), (F.max("i") + 1).alias("end"))
+        .agg(
+            F.size(F.collect_set("place")).alias("votes"), F.min("i").alias("start"), (F.max("i") + 1).alias("end"),
+            F.min_by(F.slice("words", F.col("i") + 1, F.col("pairs") + SHIFT + 1), "i").alias("words"),
+        )
     )
     phrases = votes.where("phrase AND votes = pairs")
 
@@ -86,8 +99,13 @@ def license_spans(docs: DataFrame) -> DataFrame:
         .withColumn("opens", opens)
         .withColumn("band", F.sum("opens").over(along))
         .groupBy("row_key", "template", "label", "phrase", "pairs", "band")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .where((F.col("votes") >= COVERAGE * F.col("pairs")) & (F.col("end") - F.col("start") <= F.col("pairs") + SHIFT))
+        .agg(
+            F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("words", "start").alias("words"),
+            (F.count("*") - 1 + F.greatest(F.lit(0), F.min_by("diagonal", "start") - F.max_by("diagonal", "end"))).alias("broken"),
+        )
+        .where((F.col("votes") + F.col("broken") >= COVERAGE * F.col("pairs")) & (2 * F.col("votes") >= F.col("pairs")))
+        .where(F.col("end") - F.col("start") <= F.col("pairs") + SHIFT)
+        .where(telling_words(F.slice("words", F.lit(1), (F.col("end") - F.col("start") + 1).cast("int"))) == telling_words(F.split("template", " ")))
     )
     columns = ["row_key", "label", "phrase", "start", "end", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("coverage")]
     return phrases.select(*columns).unionByName(notices.select(*columns))
