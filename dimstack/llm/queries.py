@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from dimstack.llm import bpe, secrets
 from dimstack.llm.exact_duplicates import exact_duplicates
+from dimstack.llm.filter_audit import audit_filters
 from dimstack.llm.licenses import license_scan
 from dimstack.llm.near_duplicates import near_duplicates
 from dimstack.llm.packing import pack_documents
 from dimstack.llm.quality import rate_quality
+from dimstack.llm.quality_classifier import score_quality
 from dimstack.llm.tables import documents
 from dimstack.llm.token_files import token_index, write_token_files
 from dimstack.llm.toxicity import score_toxicity
@@ -92,3 +94,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     learned = read_table(spark, folder, "labels").where(~held_out)
     scored = score_toxicity(documents(spark, folder), learned)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source in every order."""
+    return audit_filters(spark, f"{folder.rstrip('/')}/documents.parquet", read_table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out to judge the
+    scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    learned = read_table(spark, folder, "labels").where(~held_out)
+    scored = score_quality(documents(spark, folder), learned)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
