@@ -66,13 +66,14 @@ def fit_hinge(vectors: list[tuple[np.ndarray, np.ndarray, float]], sides: np.nda
     document, ``sides`` 1 or -1."""
     weights, level = np.zeros(SLOTS), 0.0
     dual = np.zeros(len(vectors))
+    sizes = [values @ values + constant**2 for _, values, constant in vectors]
     order = np.random.default_rng(1)
     for _ in range(PASSES):
         most = 0.0
         for k in order.permutation(len(vectors)):
             slots, values, constant = vectors[k]
             slope = sides[k] * (weights[slots] @ values + level * constant) - 1
-            step = min(COST, max(0.0, dual[k] - slope)) - dual[k]
+            step = min(COST, max(0.0, dual[k] - slope / sizes[k])) - dual[k]
             if step:
                 dual[k] += step
                 weights[slots] += step * sides[k] * values
