@@ -21,8 +21,9 @@ from dimstack.operators.joins import side_by_side
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Children of a node.
 WIDTH = 3
-#: The tree of the sources' roots; those of leaves go by numbers from 0.
-TOP = -1
+#: Level of the sources' roots as leaves of the upper tree; below it are the
+#: levels of the sources' own trees.
+UPPER = 64
 
 
 def digest(text: Column) -> Column:
@@ -56,27 +57,36 @@ def numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
     return in_order.withColumn("task", task).join(F.broadcast(before), "task").withColumn("place", place).drop("task", "row", "before")
 
 
-def _node(tree: Column, level: Column, place: Column) -> Column:
-    return F.struct(tree.cast("long").alias("tree"), level.cast("int").alias("level"), place.cast("long").alias("place"))
+def linked(rows: DataFrame, level: int, sources: int) -> DataFrame:
+    """Rows of one level with their parent ``up`` and their ``slot`` there.
 
+    A node is named by the first leaf under it and its level, in one number.
+    ``rows`` have the ``tree`` they are in, the number of its ``first`` leaf, and
+    their ``place`` among the ``size`` nodes of their level."""
+    leaf = F.col("first") + F.expr(f"place div {WIDTH}") * WIDTH ** (level % UPPER + 1)
+    inside, above = leaf * 2 * UPPER + level + 1, F.expr(f"tree div {WIDTH}") * WIDTH * 2 * UPPER + UPPER + 1
+    above = above if level < UPPER and sources > 1 else F.lit(None)
+    slot = F.when(F.col("size") > 1, F.col("place")).otherwise(F.col("tree")) % WIDTH
+    return rows.withColumn("up", F.when(F.col("size") > 1, inside).otherwise(above).cast("long")).withColumn("slot", slot.cast("int"))
 
-def build_trees(leaves: DataFrame, largest: int, path: str) -> DataFrame:
-    """Build one tree for each ``tree`` of ``leaves`` (``place`` from 0,
-    ``digest``, ``size``: leaves of the tree, ``largest`` at most), and store its
-    nodes level by level under ``path``.  Returns all nodes with their ``level``
-    from 1 and the ``size`` of the tree on it."""
-    spark, level, below = leaves.sparkSession, 0, leaves
-    schema = "tree long, place long, size long, children array<binary>, digest binary"
+
+NODES = "node long, up long, slot int, tree long, first long, place long, size long, children array<binary>, digest binary"
+
+
+def build_trees(leaves: DataFrame, largest: int, level: int, sources: int, path: str) -> DataFrame:
+    """Build one tree for each ``tree`` of ``leaves`` (of ``largest`` leaves at
+    most) and store its nodes level by level under ``path``.  Returns the roots."""
+    below, roots = leaves, leaves.where("size = 1").select("tree", "first", "digest")
     while largest > 1:
         level, largest = level + 1, -(-largest // WIDTH)
-        parent = F.expr(f"place div {WIDTH}").alias("place"), F.ceil(F.col("size") / WIDTH).alias("size")
         children = F.array_sort(F.collect_list(F.struct("place", "digest")))["digest"].alias("children")
-        parents = below.where("size > 1").groupBy("tree", *parent).agg(children)
-        text = F.array_join(F.transform("children", as_hex), "")
-        parents.withColumn("digest", digest(text)).write.parquet(f"{path}/level={level}")
-        below = spark.read.schema(schema).parquet(f"{path}/level={level}")
-    schema += ", level int"
-    return spark.read.schema(schema).parquet(path) if level else spark.createDataFrame([], schema)
+        parents = below.where("size > 1").groupBy("tree", "first", F.expr(f"place div {WIDTH}").alias("place"), F.ceil(F.col("size") / WIDTH).alias("size"))
+        parents = parents.agg(children).withColumn("digest", digest(F.array_join(F.transform("children", as_hex), "")))
+        name = (F.col("first") + F.col("place") * WIDTH ** (level % UPPER)) * 2 * UPPER + level
+        linked(parents, level, sources).withColumn("node", name).select(*NODES.replace(",", "").split()[::2]).write.parquet(f"{path}/level={level}")
+        below = leaves.sparkSession.read.schema(NODES).parquet(f"{path}/level={level}")
+        roots = roots.union(below.where("size = 1").select("tree", "first", "digest"))
+    return roots
 
 
 def write_manifest(docs: DataFrame, path: str) -> None:
@@ -88,48 +98,36 @@ def write_manifest(docs: DataFrame, path: str) -> None:
 
     The folder holds ``nodes`` (inner nodes, each with its parent ``up`` and its
     ``slot`` there), ``leaves`` and ``sources`` (their roots and that of all)."""
+    spark = docs.sparkSession
     hashed = stored(docs.select("doc_id", "source", hash_row().alias("digest")), "row-hashes")
     leaves = numbered(hashed, "ordered-rows", "source", "doc_id", "digest")
     sources = leaves.groupBy(F.col("source").alias("name")).agg(F.min("place").alias("first"), F.count("*").alias("size"))
     sources = stored(numbered(sources, "ordered-sources", "first").withColumnRenamed("place", "tree"), "sources")
-    leaves = leaves.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("place", F.col("place") - F.col("first"))
-    leaves = stored(leaves.select("doc_id", "tree", "place", "size", "digest"), "leaves")
     count, largest = sources.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
+    leaves = leaves.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("place", F.col("place") - F.col("first"))
+    linked(leaves, 0, count).select("doc_id", "tree", "first", "place", "size", "digest", "up", "slot").write.parquet(f"{path}/leaves")
 
-    nodes = build_trees(leaves, largest, f"{path}/levels")
-    roots = nodes.where("size = 1").select("tree", "digest").union(leaves.where("size = 1").select("tree", "digest"))
-    roots = stored(roots, "source-roots")
-    bottom = roots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"), F.lit(count).cast("long").alias("size"), "digest")
-    top = build_trees(bottom, count, f"{path}/top-levels")
-    last = (top if count > 1 else bottom).where("size = 1").select(F.col("digest").alias("root"))
-
-    def linked(rows: DataFrame, level: Column) -> DataFrame:
-        """With the parent, and the place among its children."""
-        inside = F.when(F.col("size") > 1, _node(F.col("tree"), level + 1, F.expr(f"place div {WIDTH}")))
-        above = F.when((F.col("tree") != TOP) & F.lit(count > 1), _node(F.lit(TOP), F.lit(1), F.expr(f"tree div {WIDTH}")))
-        slot = F.when(F.col("size") > 1, F.col("place")).otherwise(F.col("tree")) % WIDTH
-        return rows.withColumn("up", F.coalesce(inside, above)).withColumn("slot", slot.cast("int"))
-
-    every = linked(nodes.unionByName(top), F.col("level")).withColumn("node", _node(F.col("tree"), F.col("level"), F.col("place")))
-    every.select("node", "up", "slot", "children").write.parquet(f"{path}/nodes")
-    linked(leaves, F.lit(0)).select("doc_id", "tree", "place", "digest", "up", "slot").write.parquet(f"{path}/leaves")
-    side_by_side(roots.select("tree", F.col("digest").alias("subroot")), last).write.parquet(f"{path}/sources")
+    spark.createDataFrame([], NODES).write.parquet(f"{path}/nodes/level=0")  # a single row has no inner node
+    roots = stored(build_trees(spark.read.parquet(f"{path}/leaves"), largest, 0, count, f"{path}/nodes"), "source-roots")
+    upper = roots.select(F.lit(0).alias("tree"), F.lit(0).alias("first"), F.col("tree").alias("place"), F.lit(count).alias("size"), "digest")
+    root = build_trees(upper, count, UPPER, count, f"{path}/nodes").select(F.col("digest").alias("root"))
+    side_by_side(roots.select("tree", F.col("digest").alias("subroot")), root).write.parquet(f"{path}/sources")
 
 
 #: From a row's new hash to the root: each step takes the parent, puts the hash
 #: in its place among the children, and notes the hashes beside it.
 CLIMB = """
 WITH RECURSIVE climb (row, up, slot, digest, beside, step) AS (
-    SELECT row, leaf.up, leaf.slot, digest, CAST(array() AS array<binary>), 0 FROM {copies}
+    SELECT row, leaf.up, leaf.slot, digest, CAST('' AS binary), 0 FROM {copies}
     UNION ALL
     SELECT climb.row, nodes.up, nodes.slot,
         unhex(sha2(array_join(transform(children, (child, i) -> lower(hex(if(i = climb.slot, climb.digest, child)))), ''), 256)),
-        filter(children, (child, i) -> i <> climb.slot),
+        unhex(array_join(transform(filter(children, (child, i) -> i <> climb.slot), child -> hex(child)), '')),
         step + 1
     FROM climb JOIN {nodes} AS nodes ON nodes.node = climb.up
 )
-SELECT row, lower(hex(max_by(digest, step))) AS folded_root,
-    sha2(array_join(transform(flatten(array_sort(collect_list(struct(step, beside))).beside), x -> lower(hex(x))), ''), 256) AS proof_sha256
+SELECT row, lower(hex(max(CASE WHEN up IS NULL THEN digest END))) AS folded_root,
+    sha2(array_join(transform(array_sort(collect_list(struct(step, beside))).beside, x -> lower(hex(x))), ''), 256) AS proof_sha256
 FROM climb GROUP BY row
 """
 
@@ -156,9 +154,11 @@ def check_documents(docs: DataFrame, path: str) -> DataFrame:
         .select("doc_id", "row", "digest", F.coalesce("same", "first").alias("leaf"))
     )
     found = stored(found, "copy-leaves")
+    nodes = spark.read.schema(NODES).parquet(f"{path}/nodes")
     # Each row of each level is a row of the recursion, which has no limit here.
-    with session_settings(spark, {"spark.sql.cteRecursionRowLimit": "-1"}):
-        climbed = stored(spark.sql(CLIMB, copies=found.where("leaf IS NOT NULL"), nodes=spark.read.parquet(f"{path}/nodes")), "climbed")
+    # Steps that read whole partitions write fewer files.
+    with session_settings(spark, {"spark.sql.cteRecursionRowLimit": "-1", "spark.sql.adaptive.localShuffleReader.enabled": "false"}):
+        climbed = stored(spark.sql(CLIMB, copies=found.where("leaf IS NOT NULL"), nodes=nodes), "climbed")
     sources = spark.read.parquet(f"{path}/sources").select(F.col("tree").alias("own"), as_hex(F.col("subroot")).alias("subroot"), as_hex(F.col("root")).alias("root"))
     return (
         found.join(climbed, "row", "left")
