@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from dimstack.plans import reports
+from dimstack.plans import operations, reports
 from dimstack.plans.oracle import ORACLE_SQL
 
 TABLES = ["raw_transactions", "raw_customers", "raw_branches", "exchange_rates", "run_log", "build_results", "landing_files"]
@@ -44,7 +44,7 @@ def dataset(request, data_dir):
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_report_matches_sql(spark, dataset, name):
     folder, con = dataset
-    df = getattr(reports, name)(spark, folder)
+    df = getattr(reports if hasattr(reports, name) else operations, name)(spark, folder)
     rel = con.execute(ORACLE_SQL[name])
     assert df.columns == [d[0] for d in rel.description]
     got = sorted((tuple(norm(x) for x in r) for r in df.collect()), key=key)
