@@ -1,11 +1,14 @@
-"""Service levels over the run history, and failures over the build history."""
+"""Service levels over the run history, failures over the build history, and
+alerts for stored tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimstack.functions.columns import parse_ts
+from dimstack.functions.columns import fractional_hours, parse_ts, ts_literal
 
 
 def latest_as_of(points: DataFrame, at: str, value: str, times: DataFrame, time: str) -> DataFrame:
@@ -74,3 +77,29 @@ def failing_nodes(builds: DataFrame) -> DataFrame:
     return nodes.groupBy("unique_id").agg(F.count("*").alias("builds"), F.count_if("failed").alias("failed_builds"), since.alias("failing_since")).select(
         "unique_id", "builds", "failed_builds", F.col("failing_since").isNotNull().alias("failing"), "failing_since"
     )
+
+
+def table_freshness(spark: SparkSession, tables: dict[str, str], as_of: str, warn: float = 24, critical: float = 48) -> DataFrame:
+    """Age of the latest change in each stored table (name to path), as an alert.
+
+    Tables are checked one by one.  One that is missing, damaged or without an
+    ``updated_at`` gets ``check_error`` and the reason, and the others are still
+    checked."""
+    rows = []
+    for name, path in tables.items():
+        try:
+            rows.append((name, spark.read.parquet(path).agg(F.max("updated_at").cast("timestamp_ntz")).first()[0], None))
+        except (PySparkException, Py4JError) as error:
+            rows.append((name, None, str(error).strip() or type(error).__name__))
+    found = spark.createDataFrame(rows, "table_name string, last_updated_at timestamp_ntz, error string")
+    lag = fractional_hours("last_updated_at", ts_literal(as_of))
+    rules = [
+        (F.col("error").isNotNull(), "CRITICAL", "check_error", 2),
+        (F.col("last_updated_at").isNull(), "CRITICAL", "no_data", 2),
+        (lag > critical, "CRITICAL", "source_delay", 2),
+        (lag > warn, "WARNING", "source_delay", 1),
+        (F.lit(True), "OK", "healthy", 0),
+    ]
+    alert = F.coalesce(*[F.when(test, F.struct(F.lit(status).alias("status"), F.lit(signal).alias("signal"), F.lit(severity).alias("severity")))
+                         for test, status, signal, severity in rules])
+    return found.withColumn("alert", alert).select("table_name", "last_updated_at", lag.alias("lag_hours"), "alert.*", "error")

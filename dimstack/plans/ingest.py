@@ -133,35 +133,3 @@ def daily_build(w: Warehouse, root: str, files: DataFrame | None = None) -> dict
     results = checks.run_checks(models, checks.declared_suite(), w.as_of)
     out["test_results"] = publish_table(results, f"{root}/test_results")
     return out
-
-
-def replay_builds(w: Warehouse, root: str, first_day: str, last_day: str) -> DataFrame:
-    """Re-run the daily load for each day of ``[first_day, last_day]`` from
-    that day's landing drops, then once more for the whole range.  Files
-    already loaded (before or by an earlier day of the replay) are skipped,
-    so replaying changes nothing already loaded.  One row per pass: the day
-    (NULL for the repeat), files in its drops, files loaded, rows appended,
-    and the fact's row count after the pass."""
-    import datetime as _dt
-
-    spark = w.spark
-    root = root.rstrip("/")
-    store = RawStore(w, f"{root}/raw")
-    d0, d1 = _dt.date.fromisoformat(first_day), _dt.date.fromisoformat(last_day)
-    days = [d0 + _dt.timedelta(days=i) for i in range((d1 - d0).days + 1)]
-    rows = []
-    for day in days + [None]:
-        d = landing.day_of(F.col("path"))
-        if day is None:
-            files = w.landing_files.where((d >= F.lit(d0)) & (d <= F.lit(d1)))
-        else:
-            files = w.landing_files.where(d == F.lit(day))
-        n_files = files.count()
-        appended = {e: load_files(store, e, files) for e in landing.ENTITY_TABLES}
-        loaded = sum(a.select("source_file").distinct().count() for a in appended.values())
-        n_rows = sum(a.count() for a in appended.values())
-        stg = stage_transactions(store.table("transactions"), w.rates, w.as_of)
-        rows.append((day, n_files, loaded, n_rows, stg.count()))
-    return spark.createDataFrame(
-        rows, "replay_day date, files_in_drop long, files_loaded long, rows_appended long, fact_rows long"
-    )

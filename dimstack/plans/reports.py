@@ -190,18 +190,14 @@ def _fact(w: Warehouse) -> DataFrame:
 
 
 def build_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build, written day-partitioned by event time and sorted by the
-    customer and branch keys, then read back."""
-    w = _wh(spark, folder)
-    root = scratch_path(spark, "fact_transactions")
-    fact = publish_table(_fact(w), root, "tx_day", F.to_date("transaction_ts"), ["customer_sk", "branch_sk"])
-    return fact.select(*FACT_COLUMNS)
+    """Full build, stored by event day and read back."""
+    return _wh(spark, folder).build_fact().select(*FACT_COLUMNS)
 
 
 def build_quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     q = apply_retention(w.quarantine().withColumn("rejected_day", F.to_date("rejected_at")), "rejected_day", AS_OF, 365)
-    return publish_table(q, scratch_path(spark, "transactions_rejected"), "rejected_day").select("transaction_id", "dq_reason", "rejected_at")
+    return publish_table(q, scratch_path(spark, "transactions_rejected"), "rejected_day").drop("rejected_day")
 
 
 def write_partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,8 +301,9 @@ def lookback_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, folder: str):
+    """The warehouse, and its fact as it is stored."""
     w = _wh(spark, folder)
-    return w, w.fact_measures()
+    return w, w.stored_fact()
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,7 +458,7 @@ def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
 def layer_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     stg = w.staged_transactions()
-    fact = w.fact_measures(stg)
+    fact = w.stored_fact()
     return monitoring.layer_row_audit([
         ("raw", w.raw_transactions), ("staging", stg), ("fact", fact),
         ("fact_quarantined", fact.where("is_quarantined")), ("quarantine", w.quarantine(stg)),
@@ -485,7 +482,7 @@ def quarantine_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def slo_summary(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    fresh = monitoring.freshness_status(w.fact_measures(), AS_OF)
+    fresh = monitoring.freshness_status(w.stored_fact(), AS_OF)
     return monitoring.slo_summary(fresh, _quarantine_rate(spark, w))
 
 
@@ -771,7 +768,7 @@ def daily_warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_daily_builds(spark: SparkSession, folder: str) -> DataFrame:
-    from dimstack.plans.ingest import replay_builds
+    from dimstack.plans.stored import replay_builds
 
     w = _wh(spark, folder)
     return replay_builds(w, scratch_path(spark, "replay_builds"), BACKFILL_FIRST, BACKFILL_LAST)
@@ -886,7 +883,7 @@ def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
     unresolved longest."""
     from dimstack.functions.columns import explode_tags
 
-    fact = _wh(spark, folder).fact_measures().where("is_quarantined")
+    fact = _wh(spark, folder).stored_fact().where("is_quarantined")
     age = F.datediff(F.to_date(ts_literal(AS_OF)), F.to_date("transaction_ts"))
     band = F.when(age.isNull(), "unknown")
     for upper, name in AGE_BANDS:

@@ -7,6 +7,8 @@ stops half-way changes nothing and can be repeated."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,15 @@ from dimstack.functions.columns import ts_literal
 from dimstack.operators import checks
 from dimstack.operators import dimensions as dims
 from dimstack.operators.incremental import lookback_bound, watermark
+from dimstack.operators.restatement import changed_rate_ranges, restate_amounts
 from dimstack.operators.snapshot import CUSTOMER_CHECK_COLS, empty_history, scd2_snapshot
 from dimstack.operators.staging import CUSTOMER_COLUMNS, quarantine_rows, stage_branches, stage_customers, stage_transactions
+from dimstack.plans.ingest import RawStore, load_files
 from dimstack.plans.warehouse import DATE_END, DATE_START, Warehouse
+from dimstack.sources import landing
 from dimstack.sources.parts import PartedTable, merge_parts
-from dimstack.sources.sinks import latest_version, publish
+from dimstack.sources.raw import load_seed
+from dimstack.sources.sinks import latest_version, publish, publish_table
 
 LOOKBACK_DAYS = 3
 #: Tables kept by day, and the column that the day is from.
@@ -102,3 +108,43 @@ class StoredWarehouse:
         results = checks.run_checks(models, checks.declared_suite(), self.w.as_of)
         store("test_results", results.withColumn("run_ts", ts_literal(run_ts)))
         self.commit(new, run_ts)
+
+
+def restate_rates(w: Warehouse, fact: PartedTable, old: DataFrame, seed: str, root: str) -> DataFrame:
+    """Load a corrected rate seed (CSV with a header), replace the rate table and
+    its dimension under ``root``, and restate the stored ``fact`` where the rates
+    ``old`` gave it other values.  Returns its changed rows as
+    :func:`~dimstack.operators.restatement.restate_amounts` does; the same seed
+    again changes none."""
+    new = publish_table(load_seed(w.spark, seed, "currency string, rate_date date, rate_to_idr decimal(18,4)"), f"{root}/exchange_rates")
+    publish(dims.dim_exchange_rate(new), f"{root}/dim_exchange_rate")
+    return restate_amounts(fact, changed_rate_ranges(old, new), w.as_of)
+
+
+def replay_builds(w: Warehouse, root: str, first_day: str, last_day: str) -> DataFrame:
+    """Run the daily build for each day of ``[first_day, last_day]`` with that
+    day's landing drops, then the last one again with all of them.
+
+    The first build starts from the raw feeds.  Files already loaded are skipped, so
+    the repeat changes nothing.  One row per build: the day (NULL for the repeat),
+    files in its drops, files loaded, raw rows appended, fact rows after it, rows it
+    loaded or loaded anew, and whether the fact is another one than before."""
+    d0, d1 = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
+    days = [d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)]
+    store, raw = StoredWarehouse(w, root), RawStore(w, f"{root}/raw")
+    rows, before = [], None
+    for day in [*days, None]:
+        path_day = landing.day_of(F.col("path"))
+        files = w.landing_files.where(path_day.between(F.lit(d0), F.lit(d1)) if day is None else path_day == F.lit(day))
+        appended = [load_files(raw, entity, files).groupBy("source_file").count() for entity in landing.ENTITY_TABLES]
+        loaded = [a.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first() for a in appended]
+        run_ts = f"{day or d1} {w.as_of[11:]}"
+        store.build(raw.table("transactions"), raw.table("customers"), raw.table("branches"), run_ts)
+        fact = store.table("fact_transactions")
+        content = F.sum(F.xxhash64(*fact.columns).cast("decimal(38,0)"))
+        n, fresh, now = fact.agg(F.count("*"), F.count_if(F.col("loaded_at") == ts_literal(run_ts)), content).first()
+        rows.append((day, files.count(), sum(x[0] for x in loaded), sum(x[1] for x in loaded), n, fresh, now != before))
+        before = now
+    return w.spark.createDataFrame(
+        rows, "replay_day date, files_in_drop long, files_loaded long, rows_appended long, fact_rows long, rows_merged long, fact_changed boolean"
+    )

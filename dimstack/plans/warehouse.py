@@ -27,9 +27,12 @@ from dimstack.operators.staging import (
     stage_customers,
     stage_transactions,
 )
+from dimstack.session import scratch_path
 from dimstack.sources import landing
+from dimstack.sources.fs import FileSystem
 from dimstack.sources.raw import evolve_schema, skip_loaded_files, stamp_lineage
-from dimstack.sources.tables import Tables
+from dimstack.sources.sinks import publish_table
+from dimstack.sources.tables import EXCHANGE_RATES, RAW_BRANCHES, RAW_CUSTOMERS, RAW_TRANSACTIONS, Tables
 
 AS_OF = "2026-06-03 12:00:00"
 # First snapshot run of the customer history.
@@ -37,6 +40,10 @@ HISTORY_RUN = "2026-01-01 00:00:00"
 DATE_START, DATE_END = "2020-01-01", "2030-12-31"
 
 
+#: Facts that full builds of this process stored, by session, inputs and clock.
+_STORED_FACTS: dict[tuple, DataFrame] = {}
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, as_of: str = AS_OF):
         self.spark = spark
@@ -98,9 +105,6 @@ class Warehouse:
         """Write ``df`` once under the shared checkpoint folder and read it
         back: later plans scan the stored columns instead of recomputing
         its lineage (and lose nothing if an executor goes away)."""
-        from dimstack.session import scratch_path
-        from dimstack.sources.sinks import publish_table
-
         return publish_table(df, scratch_path(self.spark, name))
 
     def dim_customer(self, history: DataFrame | None = None) -> DataFrame:
@@ -145,6 +149,25 @@ class Warehouse:
             carry,
         )
 
+    def _build_key(self) -> tuple:
+        fs = FileSystem(self.spark, self.tables.folder)
+        inputs = (RAW_TRANSACTIONS, RAW_CUSTOMERS, RAW_BRANCHES, EXCHANGE_RATES)
+        state = tuple(fs.state(f"{self.tables.folder}/{name}.parquet") for name in inputs)
+        return self.spark.sparkContext.applicationId, self.tables.folder, self.as_of, state
+
+    def build_fact(self) -> DataFrame:
+        """Full build, stored by event day and sorted by the customer and branch
+        keys, then read back."""
+        root = scratch_path(self.spark, "fact_transactions")
+        fact = publish_table(self.fact(), root, "tx_day", F.to_date("transaction_ts"), ["customer_sk", "branch_sk"])
+        _STORED_FACTS[self._build_key()] = fact
+        return fact
+
+    def stored_fact(self) -> DataFrame:
+        """The fact as the latest full build of this session stored it; built first
+        if there is none of these inputs."""
+        return _STORED_FACTS.get(self._build_key()) or self.build_fact()
+
     def fact_measures(self, stg: DataFrame | None = None, loaded_at: str | None = None) -> DataFrame:
         """The fact without its dimension keys, for what only counts or dates
         its rows: the same rows, and no join with a dimension."""

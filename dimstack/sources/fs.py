@@ -30,6 +30,12 @@ class FileSystem:
         """Remove a folder this run created (staging output)."""
         self._fs.delete(self._p(path), True)
 
+    def state(self, path: str) -> tuple[int, int]:
+        """Latest change and total size of a file, or of a folder and its files."""
+        top = self._fs.getFileStatus(self._p(path))
+        below = list(self._fs.listStatus(self._p(path))) if top.isDirectory() else []
+        return max(s.getModificationTime() for s in [top, *below]), sum(s.getLen() for s in [top, *below])
+
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
