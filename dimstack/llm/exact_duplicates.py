@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstack.llm.tables import ascii_lower, row_key, stored
+from dimstack.llm.tables import ascii_lower, key_filter, mark_possible, session_settings, stored
 from dimstack.session import scratch_path
 
 STATE_CONF = {
@@ -39,12 +39,10 @@ def extend_state(spark: SparkSession, feed: str, checkpoint: str) -> DataFrame:
     ``row`` (a number of its own for each) and ``file``.  Returns the whole
     state: ``digest``, ``keep_id``, ``keep_row`` and ``file`` of that document,
     ``group_size``."""
-    for key, value in STATE_CONF.items():
-        spark.conf.set(key, value)
     rows = spark.readStream.schema("digest string, doc_id long, row long, file string").parquet(feed)
     seen = rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row", "file")).alias("last"), F.count("*").alias("n"))
-    run = seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run.awaitTermination()
+    with session_settings(spark, STATE_CONF):
+        seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     state = spark.read.format("statestore").load(checkpoint)
     last, count = state.schema["value"].dataType.names
     last, count = F.col("value")[last], F.col("value")[count]
@@ -71,8 +69,8 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     columns = ["doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "digest"]
     found = feed.drop("file").join(state.drop("file"), "digest").select(*columns)
 
-    hits = found.where("group_size > 1").select(row_key(F.col("digest")).alias("row_key"))
-    compared = texts.withColumn("row_key", row_key(F.col("digest"))).join(hits, "row_key", "left_semi").drop("row_key")
+    # Only texts that met another one move.  A few more may, which changes nothing.
+    compared = mark_possible(texts, "digest", key_filter(state.where("group_size > 1"), "digest")).where("possible").drop("possible")
     mixed = stored(compared.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select("digest"), "mixed-digests")
     if not mixed.isEmpty():
         apart = compared.join(mixed, "digest", "left_semi").withColumn("row", F.monotonically_increasing_id())

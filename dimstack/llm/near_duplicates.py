@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimstack.llm.components import connected_components
-from dimstack.llm.tables import row_key, small_batches, stored, text_digest
+from dimstack.llm.tables import key_filter, mark_possible, row_key, small_batches, stored, text_digest
 from dimstack.llm.words import scramble, shingles, text_blocks, word_hashes
 
 BANDS, BAND_ROWS = 25, 5
@@ -169,9 +169,11 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     classes = found.groupBy("digest").agg(F.min(order).alias("first"))
     first = found.where("n_shingles > 0").join(classes.select(F.col("first.row").alias("row")), "row", "left_semi")
     cells = shared_buckets(first).join(first.select("row", "row_key"), "row")
+    cells = stored(cells, "bucket-members")
+    members = mark_possible(texts.select("row_key", "text"), "row_key", key_filter(cells, "row_key")).where("possible").drop("possible")
     cell_type = cells.schema["cells"].dataType.simpleString()
     compared = (
-        texts.select("row_key", "text").join(cells, "row_key").dropDuplicates(["row_key"])
+        members.join(cells, "row_key").dropDuplicates(["row_key"])
         .mapInArrow(_expand(width), f"row long, cells {cell_type}, shingles array<long>, signature binary")
         .select("row", "shingles", "signature", F.explode("cells").alias("cell"))
     )

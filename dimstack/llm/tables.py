@@ -73,17 +73,45 @@ def row_key(digest: Column) -> Column:
     return F.concat(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("-")), F.lit(" "), digest)
 
 
+#: Bits of a :func:`key_filter`, and of each of its rows: 8 MB in all.
+FILTER_BITS, ROW_BITS = 1 << 26, 1 << 15
+
+
+def _bit(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+
+def key_filter(keys: DataFrame, key: str) -> DataFrame:
+    """A bitmap of the hashes of a key.  Its size is fixed, whatever the number of
+    keys: with very many of them it lets more rows pass, but never loses one."""
+    bit = _bit(F.col(key))
+    bits = keys.select(F.floor(bit / ROW_BITS).alias("filter_row"), (bit % ROW_BITS).alias("bit"))
+    return stored(bits.groupBy("filter_row").agg(F.bitmap_construct_agg("bit").alias("bitmap")), "key-filter")
+
+
+def mark_possible(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """``rows`` with ``possible``: false where the filter ``known`` can't hold the
+    key.  So a join with the keys need not shuffle these rows, texts and all."""
+    bit = _bit(F.col(key))
+    found = rows.withColumn("filter_row", F.floor(bit / ROW_BITS)).join(F.broadcast(known), "filter_row", "left")
+    byte = F.conv(F.hex(F.substring("bitmap", (F.floor(bit % ROW_BITS / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return found.withColumn("possible", F.coalesce(is_set, F.lit(False))).drop("filter_row", "bitmap")
+
+
 def kept_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judged`` (``row_key``, ``kept``) keeps; one
     of those that share a key."""
     keys = judged.groupBy("row_key").agg(F.count("*").alias("n"), F.max("kept").alias("kept")).where("n > 1 OR NOT kept")
     keys = stored(keys, "settled-rows")
-    keyed = docs.withColumn("row_key", row_key(text_digest()))
-    out = keyed.join(keys, "row_key", "left_anti")
+    columns = F.struct(*docs.columns).alias("document")
+    keyed = mark_possible(docs.select(columns, row_key(text_digest()).alias("row_key")), "row_key", key_filter(keys, "row_key"))
+    judged_rows = keyed.where("possible")
+    out = keyed.where("NOT possible").unionByName(judged_rows.join(keys, "row_key", "left_anti"))
     repeated = keys.where("kept")
     if not repeated.isEmpty():
-        out = out.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
-    return out.select(docs.columns)
+        out = out.unionByName(judged_rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return out.select("document.*")
 
 
 def rewrite_texts(docs: DataFrame, rewrite: Callable[[pa.Array], list[str | None]]) -> DataFrame:
