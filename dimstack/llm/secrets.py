@@ -3,6 +3,11 @@
 Two first-order Markov models over the characters of keys give the likelihood
 of a string: one learned from random strings, one from ordinary identifiers.
 A string is a secret when the first explains it clearly better.
+
+Random strings are the values of known forms.  Ordinary identifiers are the words
+of the same texts, joined as names, constants and paths are: what follows what
+inside words, at their ends and at their starts is counted, and gives the model of
+each style without writing any identifier.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ KINDS = ("assign", "access", "hex", "random")
 #: character (natural logarithm) of one that counts.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 RATIO = 0.5
+#: Share of each style among identifiers (small words with separators between,
+#: words with a capital each, capitals throughout), of numbers between words, and of
+#: steps that no style explains.
+SMALL, CAMEL, CONSTANT, NUMBERS, UNSEEN = 0.4, 0.35, 0.15, 0.05, 0.05
 
 _KEY_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _STATES = len(_KEY_CHARS) + 1
@@ -52,8 +61,8 @@ def pair_counts(data: bytes) -> np.ndarray:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Samples from the corpus itself: ``random`` true for the values of known
-    forms, false for the text around them, one row of each per batch."""
+    """Samples from the corpus itself: pairs of characters, ``random`` true for the
+    values of known forms, false for the words around them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, _STATES**2), np.int64)
@@ -78,22 +87,59 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "random boolean, pair long, n long")
 
 
-def train(samples: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each step between two states, from counts of
-    ``pair`` (``n``) in ``random`` and ordinary strings.  Steps within a key
-    count once more than seen, so no samples mean even odds."""
-    counts = np.ones((2, _STATES, _STATES))
+def identifier_steps(words: np.ndarray) -> np.ndarray:
+    """How often identifiers made of words step from one key character to another,
+    from the steps in running text, whose last state stands for all other
+    characters."""
+    upper, lower, digit = (np.array([_KEY_CHARS.index(c) for c in chars]) for chars in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"))
+    marks = [_KEY_CHARS.index(c) for c in "_-/"]
+    inside = words[np.ix_(lower, lower)] + words[np.ix_(upper, lower)] + words[np.ix_(upper, upper)] + 1
+    starts = words[-1, lower] + words[-1, upper] + 1
+    ends = words[lower, -1] + words[upper, -1] + 1
+    joints, starts, ends = starts.sum(), starts / starts.sum(), ends / ends.sum()
+    first = starts[:, None] * inside / inside.sum(axis=1, keepdims=True)  # the first letter and the second
+
+    steps = np.zeros((_STATES - 1, _STATES - 1))
+    for letters, share in ((lower, SMALL), (upper, CONSTANT)):
+        steps[np.ix_(letters, letters)] += share * inside
+        for mark in marks:
+            steps[letters, mark] += share * joints * ends / len(marks)
+            steps[mark, letters] += share * joints * starts / len(marks)
+    steps[np.ix_(lower, lower)] += CAMEL * inside
+    steps[np.ix_(upper, lower)] += CAMEL * joints * first
+    steps[np.ix_(lower, upper)] += CAMEL * joints * np.outer(ends, starts)
+    for letters in (lower, upper):
+        for mark in marks:
+            steps[mark, upper] += CAMEL * joints * starts / len(marks) / 2
+        steps[np.ix_(letters, digit)] += NUMBERS * joints * ends[:, None] / 10
+        steps[np.ix_(digit, letters)] += NUMBERS * joints * starts / 10
+    steps[np.ix_(digit, digit)] += NUMBERS * joints / 100
+    for mark in marks:
+        steps[digit, mark] += NUMBERS * joints / 10 / len(marks)
+        steps[mark, digit] += NUMBERS * joints / 10 / len(marks)
+    return steps
+
+
+def train(samples: DataFrame) -> np.ndarray | None:
+    """Log-likelihood ratio of each step between two key characters, from counts of
+    ``pair`` (``n``) in ``random`` strings and in running text.  None without random
+    strings to learn from."""
+    counts = np.zeros((2, _STATES, _STATES))
     for row in samples.groupBy("random", "pair").agg(F.sum("n").alias("n")).collect():  # two rows for a pair of characters at most
         counts[int(row["random"]), row["pair"] // _STATES, row["pair"] % _STATES] += row["n"]
-    inside = counts[:, :-1, :-1]
-    ordinary, random = np.log(inside / inside.sum(axis=2, keepdims=True))
-    return random - ordinary
+    known = counts[1, :-1, :-1]
+    if not known.any():
+        return None
+    ordinary = identifier_steps(counts[0])
+    ordinary /= ordinary.sum(axis=1, keepdims=True) + (ordinary.sum(axis=1, keepdims=True) == 0)
+    known = (known + 1) / (known + 1).sum(axis=1, keepdims=True)
+    return np.log(known) - np.log((1 - UNSEEN) * ordinary + UNSEEN / (_STATES - 1))
 
 
-def random_spans(text: str, model: np.ndarray, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def random_spans(text: str, model: np.ndarray | None, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Candidates outside known spans that the model takes for random."""
     found = []
-    for m in CANDIDATE.finditer(text):
+    for m in CANDIDATE.finditer(text) if model is not None else ():
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue
         state = _STATE[np.frombuffer(m[0].encode(), np.uint8)]
@@ -112,7 +158,7 @@ def redact(text: str, spans: list[tuple[int, int, int]], mask: str = "[secret]")
     return "".join([*out, text[end:]])
 
 
-def all_spans(text: str, model: np.ndarray) -> list[tuple[int, int, int]]:
+def all_spans(text: str, model: np.ndarray | None) -> list[tuple[int, int, int]]:
     known = known_spans(text)
     return sorted(known + random_spans(text, model, known))
 
