@@ -2,24 +2,20 @@
 
 Documents are read as a stream of files.  What a text fails by itself is known at
 once.  Whether it repeats another document's text is not: the document with the
-smallest ``doc_id`` passes, and it may come last.  So keyed state holds that
-document for each text, and a smaller one that arrives takes back what was
-counted for it before.  The counters of each part add up these changes, and every
-order of the filters is answered from them.
+smallest ``doc_id`` passes, and it may come last.  So every document is first
+counted as a repeat, and keyed state holds the smallest one of each text, which is
+counted as passing.  When a smaller one arrives, the count of the earlier one is
+taken back.  The counters of each part add up these changes, and every order of
+the filters is answered from them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import permutations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from dimstack.llm.exact_duplicates import STATE_CONF
 from dimstack.llm.tables import session_settings, stored
@@ -35,17 +31,12 @@ REPEAT = 1 << FILTERS.index("E")
 #: Micro-batches that the files of a first run are dealt over.
 BATCHES = 4
 
-#: Rows on the way to the state of their text.  Those with ``named`` 0 have no
-#: ``doc_id`` that matters: they repeat a known text, or came without one.
-ROWS = "digest string, doc_id long, named int, part string, mask int, good int, toxic int, n long"
-STATE = "doc_id long, good int, toxic int, parts array<string>, counts array<long>"
+#: What is kept of a document, and a change of the counters.  ``good`` and ``toxic``
+#: are 1 or 0.
+FACTS = "digest string, doc_id long, part string, good int, toxic int, mask int"
 CHANGES = "part string, mask int, good int, toxic int, change long"
 
 
-def names(schema: str) -> list[str]:
-    return [column.split()[0] for column in schema.split(", ")]
-
-
 def own_faults() -> Column:
     """Filters that ``text`` fails whatever the other documents are, as a sum of
     powers of two."""
@@ -64,49 +55,6 @@ def own_faults() -> Column:
     return wordy + 4 * (100 * capitals > CAPITALS * chars).cast("int") + 8 * marked.cast("int")
 
 
-def merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within a batch only the smallest ``doc_id`` of a text can be the one that
-    passes.  The others are added up here, so that a text with very many copies
-    reaches its state as few rows."""
-    for batch in batches:
-        columns = dict(zip(batch.schema.names, batch.columns))
-        text = columns["digest"].dictionary_encode().indices.to_numpy()
-        named = columns["named"].to_numpy() == 1
-        ids = np.where(named, columns["doc_id"].to_numpy(), np.iinfo(np.int64).max)
-        least = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(least, text, ids)
-        later = named & (ids > least[text])
-        columns["mask"] = pa.array(columns["mask"].to_numpy() | np.where(later, REPEAT, 0), pa.int32())
-        columns["named"] = pa.array(named & ~later, pa.int32())
-        columns["doc_id"] = pa.array(np.where(named & ~later, ids, 0))
-        merged = pa.table(columns).group_by(names(ROWS)[:-1]).aggregate([("n", "sum")])
-        yield from merged.rename_columns(names(ROWS)).to_batches()
-
-
-def settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new rows of one text change in the counters."""
-    changes: Counter = Counter()
-    held = state.get if state.exists else (None, 0, 0, [], [])
-    doc_id, good, toxic, parts = *held[:3], dict(zip(*held[3:]))
-    news = False
-    for rows in batches:
-        for new_id, named, part, mask, is_good, is_toxic, n in zip(*(rows[c].tolist() for c in names(ROWS)[1:])):
-            if named and (doc_id is None or new_id < doc_id):
-                for old, count in parts.items():  # these passed until now
-                    changes[old, mask, good, toxic] -= count
-                    changes[old, mask | REPEAT, good, toxic] += count
-                doc_id, good, toxic, parts = new_id, is_good, is_toxic, {}
-            if named and new_id == doc_id:
-                parts[part] = parts.get(part, 0) + n
-                news = True
-            elif named:
-                mask |= REPEAT
-            changes[part, mask, is_good, is_toxic] += n
-    if news:
-        state.update((doc_id, good, toxic, list(parts), list(parts.values())))
-    yield pd.DataFrame([(*what, n) for what, n in changes.items() if n], columns=names(CHANGES))
-
-
 def file_stream(spark: SparkSession, files: str) -> DataFrame:
     """The rows of a Parquet file, or of those in a folder, in about
     :data:`BATCHES` micro-batches."""
@@ -119,35 +67,75 @@ def file_stream(spark: SparkSession, files: str) -> DataFrame:
     return stream.parquet(files)
 
 
-def count_failures(spark: SparkSession, files: str, labels: DataFrame, checkpoint: str, counters: str) -> DataFrame:
-    """Add the document files that ``checkpoint`` hasn't seen to the counters in
-    the folder ``counters``.
+def run_stream(rows: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Give ``add`` each micro-batch of what ``checkpoint`` hasn't seen."""
+    with session_settings(rows.sparkSession, STATE_CONF):
+        rows.writeStream.foreachBatch(add).outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def add_changes(changes: DataFrame, path: str) -> None:
+    """Write the changes of one micro-batch; a repeated one replaces its own."""
+    changes.groupBy("part", "mask", "good", "toxic").agg(F.sum("change").alias("change")).write.mode("overwrite").parquet(path)
+
+
+def passing_changes(now: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Changes through the smallest document ``first`` of each text in ``now``,
+    where the text had another one, or none, ``before``."""
+    if before is None:
+        before = now.where(F.lit(False))
+    both = now.join(before.withColumnRenamed("first", "old"), "digest", "left").where(~F.col("first").eqNullSafe(F.col("old")))
+
+    def counted(document: str, repeats: bool, change: int):
+        mask = F.col(f"{document}.mask").bitwiseOR(REPEAT if repeats else 0)
+        return F.struct(f"{document}.part", mask.alias("mask"), f"{document}.good", f"{document}.toxic", F.lit(change).cast("long").alias("change"))
+
+    moves = [counted("first", False, 1), counted("first", True, -1), counted("old", False, -1), counted("old", True, 1)]
+    return both.select(F.inline(F.array(*moves))).where("mask IS NOT NULL")
+
+
+def count_failures(spark: SparkSession, files: str, labels: DataFrame, state: str) -> DataFrame:
+    """Add the document files that the folder ``state`` hasn't seen to its
+    counters.
 
     Returns ``part``, ``mask`` (failed filters) and how many documents have both:
-    ``n``, and ``good`` and ``toxic`` ones among them.  Each micro-batch writes a
-    folder of its own, so one that is repeated after a failure counts once."""
+    ``n``, and ``good`` and ``toxic`` ones among them."""
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("marked_id")).agg(
         *[F.max((F.col(c) == 1).cast("int")).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))]
     )
     marks = stored(marks.where("marked_id IS NOT NULL"), "document-marks")
-    doc_id = F.col("doc_id").cast("long")
-    rows = file_stream(spark, files).select(
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"),
-        doc_id.isNotNull().cast("int").alias("named"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"), own_faults().alias("mask"),
+    docs = file_stream(spark, files).select(
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"), own_faults().alias("mask"),
     )
-    rows = rows.join(marks, (F.col("named") == 1) & (F.col("doc_id") == F.col("marked_id")), "left")
-    rows = rows.select(*names(ROWS)[:5], F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("toxic", F.lit(0)).alias("toxic"), F.lit(1).cast("long").alias("n"))
-    changes = rows.mapInArrow(merge_repeats, ROWS).groupBy("digest").applyInPandasWithState(settle, CHANGES, STATE, "update", "NoTimeout")
-
-    def add(batch: DataFrame, number: int) -> None:
-        total = batch.groupBy(names(CHANGES)[:-1]).agg(F.sum("change").alias("change"))
-        total.write.mode("overwrite").parquet(f"{counters}/batch={number}")
-
-    with session_settings(spark, STATE_CONF):
-        changes.writeStream.foreachBatch(add).outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    marked = docs.join(marks, F.col("doc_id") == F.col("marked_id"), "left")
+    facts = marked.select("digest", "doc_id", "part", F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("toxic", F.lit(0)).alias("toxic"), "mask")
+
+    def keep_facts(batch: DataFrame, number: int) -> None:
+        path = f"{state}/facts/batch={number}"
+        batch.write.mode("overwrite").parquet(path)
+        known = batch.sparkSession.read.schema(FACTS).parquet(path)
+        mask = F.when(F.col("doc_id").isNull(), F.col("mask")).otherwise(F.col("mask").bitwiseOR(REPEAT))
+        add_changes(known.withColumn("mask", mask).withColumn("change", F.lit(1).cast("long")), f"{state}/counters/kind=all/batch={number}")
+
+    run_stream(facts, keep_facts, f"{state}/read")
+
+    known = spark.readStream.schema(FACTS).option("maxFilesPerTrigger", max(1, -(-len(spark.read.parquet(f"{state}/facts").inputFiles()) // BATCHES)))
+    known = known.parquet(f"{state}/facts").where("doc_id IS NOT NULL")
+    firsts = known.groupBy("digest").agg(F.min(F.struct("doc_id", "part", "good", "toxic", "mask")).alias("first"))
+
+    def follow_firsts(batch: DataFrame, number: int) -> None:
+        session, path = batch.sparkSession, f"{state}/firsts/batch={number}"
+        batch.write.mode("overwrite").parquet(path)
+        before = None
+        if number:
+            before = session.read.format("statestore").option("batchId", number - 1).load(f"{state}/texts")
+            before = before.select("key.digest", F.col("value")[before.schema["value"].dataType.names[0]].alias("first"))
+        add_changes(passing_changes(session.read.schema(batch.schema).parquet(path), before), f"{state}/counters/kind=first/batch={number}")
+
+    run_stream(firsts, follow_firsts, f"{state}/texts")
     change = F.col("change")
     return (
-        spark.read.schema(CHANGES).parquet(counters)
+        spark.read.schema(CHANGES).parquet(f"{state}/counters")
         .groupBy("part", "mask")
         .agg(F.sum(change).alias("n"), F.sum(change * F.col("good")).alias("good"), F.sum(change * F.col("toxic")).alias("toxic"))
         .where("n > 0")
@@ -203,9 +191,9 @@ def audit_filters(spark: SparkSession, files: str, labels: DataFrame) -> DataFra
     a folder).
 
     Documents need ``doc_id``, ``text`` and ``source`` (the part); other columns
-    are ignored.  A null text is empty and a null source an empty string.  Rows
-    that share a ``doc_id`` don't repeat each other, and rows without one neither
-    repeat a text nor are repeated.  ``labels`` has ``doc_id``, ``quality`` and
+    are ignored.  A null text is empty and a null source an empty string.  Of rows
+    that share the smallest ``doc_id`` of a text, one passes; rows without a
+    ``doc_id`` neither repeat a text nor are repeated.  ``labels`` has ``doc_id``, ``quality`` and
     ``toxic``; a document is good or toxic if any of its labels says so.  Without
     documents there are no rows."""
-    return compare_orders(count_failures(spark, files, labels, scratch_path(spark, "filter-state"), scratch_path(spark, "filter-counters")))
+    return compare_orders(count_failures(spark, files, labels, scratch_path(spark, "filter-state")))

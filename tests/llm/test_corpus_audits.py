@@ -100,15 +100,15 @@ def test_manifest_of_repeated_rows_and_null_ids(spark, tmp_path):
 
 def _orders(docs, labels):
     first, counts = {}, Counter()
-    for i, _, text in docs:
+    for k, (i, source, text) in enumerate(docs):
         if i is not None:
-            first[text or ""] = min(first.get(text or "", i), i)
-    for i, source, text in docs:
+            first[text or ""] = min(first.get(text or "", (i, source or "", k)), (i, source or "", k))
+    for k, (i, source, text) in enumerate(docs):
         text = text or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
         faults = {
             "A": len(words) < 50, "B": 100 * len(set(words)) < 65 * len(words), "C": 100 * len(re.findall("[A-Z]", text)) > 5 * len(text),
-            "D": bool(re.search(r"[#$%&*|]", text)), "E": i is not None and first[text] < i,
+            "D": bool(re.search(r"[#$%&*|]", text)), "E": i is not None and first[text] != (i, source or "", k),
         }
         marks = [(q == 1, t == 1) for j, q, t in labels if j == i and i is not None]
         counts[source or "", frozenset(f for f in faults if faults[f]), any(q for q, _ in marks), any(t for _, t in marks)] += 1
@@ -136,15 +136,15 @@ def test_filter_interactions_follow_smaller_ids(spark, tmp_path):
     docs += [docs[7], docs[7], (docs[7][0], "other", docs[7][2]), (None, "a", texts[0]), (None, "a", texts[0]), (400, "", texts[1])]
     labels = [(i, rnd.choice([0, 1, None]), rnd.choice([0, 1])) for i in range(0, 300, 2)] + [(4, 1, 0), (4, 0, 1), (None, 1, 1)]
     marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
-    files, state, counters = (str(tmp_path / name) for name in ("docs", "state", "counters"))
+    files, state = (str(tmp_path / name) for name in ("docs", "state"))
     # Large ids come first, so that later files take back what was counted.
     in_order = sorted(docs, key=lambda d: -(d[0] or 0))
     for k in range(0, 200, 40):
         _table(spark, in_order[k : k + 40]).coalesce(1).write.mode("append").parquet(files)
-    filter_audit.count_failures(spark, files, marks, state, counters)
+    filter_audit.count_failures(spark, files, marks, state)
     # Files that arrive later are added to the stored state.
     _table(spark, in_order[200:]).coalesce(1).write.mode("append").parquet(files)
-    found = filter_audit.compare_orders(filter_audit.count_failures(spark, files, marks, state, counters)).collect()
+    found = filter_audit.compare_orders(filter_audit.count_failures(spark, files, marks, state)).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == _orders(docs, labels) and len(found) == 600 * 4
     again = filter_audit.audit_filters(spark, files, marks).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, found))
