@@ -112,7 +112,8 @@ def license_spans(docs: DataFrame) -> DataFrame:
     votes = (
         pairs.join(known, same)
         .groupBy(place.alias("at"), "label", "phrase", "pairs")
-        .agg(F.count_distinct("place").alias("votes"), F.min("i").alias("start"), (F.max("i") + 1).alias("end"))
+        # One bit for each place of a template, which all have fewer than 64: repeated rows vote once.
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, place)))").alias("votes"), F.min("i").alias("start"), (F.max("i") + 1).alias("end"))
         .select("at.*", "label", "phrase", "pairs", "votes", "start", "end")
     )
     votes = stored(votes.where("NOT phrase OR votes = pairs"), "license-votes")
