@@ -850,9 +850,8 @@ def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     dim_c = publish_table(w.dim_customer(), scratch_path(spark, "stream_dim_customer"))
     dim_b = publish_table(w.dim_branch(), scratch_path(spark, "stream_dim_branch"))
     feed = _raw_feed(spark, w, files=4)
-    state = scratch_path(spark, "stream_fact")
-    fact_upsert(w, feed, scratch_path(spark, "ckpt_fact"), state, dim_c, dim_b, w.raw_transactions.schema)
-    return PartedTable(spark, state, "bucket").read().select(*FACT_COLUMNS)
+    table = fact_upsert(w, feed, scratch_path(spark, "ckpt_fact"), scratch_path(spark, "stream_fact"), dim_c, dim_b, w.raw_transactions.schema)
+    return table.read().select(*FACT_COLUMNS)
 
 
 def stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:

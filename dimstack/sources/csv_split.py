@@ -8,9 +8,13 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pandas as pd
 
+#: Records passed on at a time.
+RECORDS = 5000
+
 
 class MalformedFileError(ValueError):
     """A landing file whose records do not match its header."""
@@ -20,36 +24,27 @@ def _reader(text: str):
     return csv.reader(io.StringIO(text, newline=""), strict=True)
 
 
+def _records(path: str, text: str) -> Iterator[tuple[str, int, list[str], list[str | None]]]:
+    try:
+        rows = _reader(text)
+        header = next(rows, None)
+        for number, record in enumerate(filter(None, rows)):
+            if len(record) != len(header):
+                raise MalformedFileError(f"{path}: record {number + 1} has {len(record)} fields, header has {len(header)}")
+            yield path, number, header, [v if v != "" else None for v in record]
+    except csv.Error as e:
+        raise MalformedFileError(f"{path}: {e}") from e
+
+
 def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``(path, content)`` batches to one row per record: ``(path,
     record_no, header, fields)``; a blank field becomes NULL, blank lines
     are skipped, and a record whose field count differs from the header's
-    fails the task."""
+    fails the task.  No more than :data:`RECORDS` are held at a time."""
     for pdf in batches:
-        paths, nos, headers, fields = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                rows = _reader(content or "")
-                header = next(rows, None)
-                if header is None:
-                    continue
-                n = 0
-                for rec in rows:
-                    if not rec:
-                        continue
-                    if len(rec) != len(header):
-                        raise MalformedFileError(
-                            f"{path}: record {n + 1} has {len(rec)} fields, header has {len(header)}"
-                        )
-                    paths.append(path)
-                    nos.append(n)
-                    headers.append(header)
-                    fields.append([v if v != "" else None for v in rec])
-                    n += 1
-            except csv.Error as e:
-                raise MalformedFileError(f"{path}: {e}") from e
-        if paths:
-            yield pd.DataFrame({"path": paths, "record_no": nos, "header": headers, "fields": fields})
+        records = chain.from_iterable(_records(path, content or "") for path, content in zip(pdf["path"], pdf["content"]))
+        while some := list(islice(records, RECORDS)):
+            yield pd.DataFrame(some, columns=["path", "record_no", "header", "fields"])
 
 
 def split_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: State lies on the executors' disks, with a bounded cache in memory.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 LANDING_FEED_SCHEMA = "path string, modified_at timestamp_ntz, content string"
 
 
@@ -71,6 +77,10 @@ def run_available(
         p = q.lastProgress
         return p is not None and p.get("batchId", -1) >= done["last"]
 
+    spark = stream.sparkSession
+    old = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     q = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(wrapped)
@@ -91,6 +101,9 @@ def run_available(
     except Exception as e:  # the simulated failure surfaces as a query exception
         if not (fail_after_write and done["stopped"]) or "StopAfterBatch" not in str(e):
             raise
+    finally:
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return not done["stopped"]
 
 

@@ -8,10 +8,12 @@ checkpointed state store and rewritten whole each batch (rule failures)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dimstack.operators import dimensions as dims
+from dimstack.operators.incremental import newer_rows
 from dimstack.operators.staging import (
     flag_rules,
     stage_transactions,
@@ -22,12 +24,10 @@ from dimstack.plans.warehouse import DATE_END, DATE_START, Warehouse
 from dimstack.session import cut_lineage
 from dimstack.sources import landing
 from dimstack.sources.fs import FileSystem
-from dimstack.sources.parts import PartedTable, part_names
+from dimstack.sources.parts import PartedTable, merge_parts
 from dimstack.sources.raw import loaded_paths, stamp_lineage
-from dimstack.sources.sinks import write_partitioned
 from dimstack.streaming.feeds import (
     LANDING_FEED_SCHEMA,
-    batch_path,
     read_batches,
     read_feed,
     run_available,
@@ -38,6 +38,8 @@ from dimstack.streaming.feeds import (
 # ------------------------------------------------------------ landing ingest
 
 
+LOADED_SCHEMA = StructType([StructField("__loaded", StringType()), StructField("batch", LongType())])
+
 def landing_ingest(
     w: Warehouse,
     feed: str,
@@ -50,20 +52,23 @@ def landing_ingest(
     """Stream landing files (one feed row per file) into the raw table of
     ``entity``.  Each batch skips paths already in the input raw table or in
     an earlier batch, parses the rest by header, stamps lineage and writes
-    ``out_root/batch_id=<id>``.  Returns True once the feed is exhausted."""
+    ``out_root/batch_id=<id>``.  Returns True once the feed is exhausted.
+
+    The paths of each batch are also written to the folder ``out_root``-paths,
+    one row per file, so that no batch reads loaded rows to find them."""
     spark = w.spark
-    fs = FileSystem(spark, out_root)
+    loaded_root = f"{out_root.rstrip('/')}-paths"
+    FileSystem(spark, loaded_root).mkdirs(loaded_root)
     stream = read_feed(spark, feed, LANDING_FEED_SCHEMA, files_per_batch=1)
-    base_loaded = loaded_paths(w.raw_table(entity))
+    before = cut_lineage(loaded_paths(w.raw_table(entity)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = landing.files_of(batch, entity)
-        loaded = base_loaded
-        if fs.exists(out_root):
-            earlier = read_batches(spark, out_root).where(F.col("batch_id") < batch_id)
-            loaded = loaded.unionByName(loaded_paths(earlier))
+        streamed = read_batches(spark, loaded_root, LOADED_SCHEMA).where(F.col("batch") < batch_id)
+        loaded = before.unionByName(streamed.select("__loaded"))
         new = files.join(loaded, files["path"] == loaded["__loaded"], "left_anti").dropDuplicates(["path"])
         new = cut_lineage(new)
+        write_batch(new.select(F.col("path").alias("__loaded"), F.lit(batch_id).cast("long").alias("batch")), loaded_root, batch_id)
         parsed = landing.read_landing(new, type_overrides=landing.TYPE_OVERRIDES.get(entity, {}))
         write_batch(stamp_lineage(parsed, w.as_of), out_root, batch_id)
 
@@ -76,9 +81,6 @@ def ingested_rows(w: Warehouse, out_root: str) -> DataFrame:
 
 # --------------------------------------------------------------- fact upsert
 
-BUCKETS = 16
-
-
 def fact_upsert(
     w: Warehouse,
     feed: str,
@@ -86,80 +88,68 @@ def fact_upsert(
     state: str,
     dim_customer: DataFrame,
     dim_branch: DataFrame,
-    raw_schema,
+    raw_schema: StructType,
     files_per_batch: int = 2,
-    buckets: int = BUCKETS,
-) -> bool:
+) -> PartedTable:
     """Stream raw transaction rows; each batch is staged, resolved to fact
     rows and merged into the stored fact by ``transaction_id``: a row
     replaces the stored one only when it ranks later by parsed
     ``updated_at`` (NULL lowest), then ``ingestion_ts``; of rows equal in
-    both, any may stay.
+    both, the stored one stays.
 
-    The stored fact is a :class:`PartedTable` under ``state``, partitioned by
-    a hash bucket of the id; choose ``buckets`` so that one fits a few tasks.
-    A batch reads and replaces only the buckets that it touches.  One that
-    fails leaves the table as it was, and its replay merges to the same rows."""
+    The stored fact, which is returned, lies under ``state`` by day of the
+    transaction.  A batch rewrites only days that its later rows belong to or
+    leave; of the others it reads ids and versions.  One that fails leaves the
+    table as it was, and its replay finds nothing later to merge."""
     spark = w.spark
-    table = PartedTable(spark, state, "bucket")
+    table = PartedTable(spark, state, "tx_day")
+    day = F.to_date("transaction_ts")
 
     def fact_rows(raw: DataFrame) -> DataFrame:
         stg = stage_transactions(raw, w.rates, w.as_of)
-        rows = dims.fact_transactions(stg, dim_customer, dim_branch, w.as_of, DATE_START, DATE_END, carry=("ingestion_ts",))
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int"))
+        return dims.fact_transactions(stg, dim_customer, dim_branch, w.as_of, DATE_START, DATE_END, carry=("ingestion_ts",))
+
+    def versioned(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("version", F.struct("updated_at", "ingestion_ts"))
 
     if not table.exists():
-        table.replace(fact_rows(spark.createDataFrame([], raw_schema)))
+        table.replace(fact_rows(spark.createDataFrame([], raw_schema)).withColumn("tx_day", day))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = cut_lineage(fact_rows(batch))
-        touched = part_names(rows, "bucket")
-        latest = Window.partitionBy("transaction_id").orderBy(F.col("updated_at").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last())
-        merged = table.read(touched).unionByName(rows).withColumn("__r", F.row_number().over(latest))
-        table.replace(merged.where("__r = 1").drop("__r"), touched)
+        later = newer_rows(versioned(table.read()), versioned(fact_rows(batch)), "transaction_id", "version")
+        merge_parts(table, cut_lineage(later.drop("version")), "transaction_id", day)
 
-    return run_available(read_feed(spark, feed, raw_schema, files_per_batch), process, checkpoint)
+    run_available(read_feed(spark, feed, raw_schema, files_per_batch), process, checkpoint)
+    return table
 
 
 # -------------------------------------------------------------------- counts
 
 
-def daily_arrivals(w: Warehouse, feed: str, checkpoint: str, out: str, raw_schema, files_per_batch: int = 2) -> DataFrame:
+def daily_arrivals(w: Warehouse, feed: str, checkpoint: str, out: str, raw_schema: StructType, files_per_batch: int = 2) -> DataFrame:
     """Per day of ``ingestion_ts``: all rows, rows with a NULL amount, and
     distinct ids.
 
-    Each batch stores the few columns that count, by day, and then counts
-    anew the days that it brought rows for.  So no row is too late, and no
-    state is kept besides the stored rows.  A replayed batch replaces its own
-    rows.  Rows without a load time belong to no day."""
+    Streaming state holds each id of a day once, without expiry, so no row is
+    too late.  A batch writes what it adds to each day's counts, and the counts
+    are the sums of that: no batch reads the rows of another.  A replayed batch
+    replaces its own counts.  Rows without a load time belong to no day."""
     spark = w.spark
-    rows_root = f"{out}/rows"
-    table = PartedTable(spark, f"{out}/counts", "load_day")
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("load_day").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("transaction_id").alias("distinct_ids"),
-            F.count_if("no_amount").alias("null_amount_rows"),
-        )
-
-    def slim(raw: DataFrame) -> DataFrame:
-        day = F.to_date("ingestion_ts").alias("load_day")
-        return raw.where(F.col("ingestion_ts").isNotNull()).select("transaction_id", F.col("amount").isNull().alias("no_amount"), day)
-
-    nothing = slim(spark.createDataFrame([], raw_schema))
-    if not table.exists():
-        table.replace(count(nothing))
+    rows = read_feed(spark, feed, raw_schema, files_per_batch).where(F.col("ingestion_ts").isNotNull())
+    rows = rows.select(F.to_date("ingestion_ts").alias("load_day"), "transaction_id", F.col("amount").isNull().cast("long").alias("no_amount"))
+    first_seen = rows.where(F.col("transaction_id").isNotNull()).select("load_day", "transaction_id").dropDuplicates()
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    added = rows.select("load_day", one.alias("row_count"), none.alias("distinct_ids"), F.col("no_amount").alias("null_amount_rows")).unionByName(
+        first_seen.select("load_day", none.alias("row_count"), one.alias("distinct_ids"), none.alias("null_amount_rows"))
+    )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_partitioned(slim(batch), batch_path(rows_root, batch_id), "load_day", mode="overwrite")
-        stored = read_batches(spark, rows_root, nothing.schema)
-        days = part_names(stored.where(F.col("batch_id") == batch_id), "load_day")
-        table.replace(count(stored.where(F.col("load_day").cast("string").isin(*days))), days)
+    def by_day(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("load_day").agg(*[F.sum(c).alias(c) for c in ("row_count", "distinct_ids", "null_amount_rows")])
 
-    run_available(read_feed(spark, feed, raw_schema, files_per_batch), process, checkpoint)
+    FileSystem(spark, out).mkdirs(out)
+    run_available(added, lambda batch, batch_id: write_batch(by_day(batch), out, batch_id), checkpoint)
     start = F.col("load_day").cast("timestamp_ntz")
-    return table.read().select(
+    return by_day(read_batches(spark, out, added.schema)).select(
         start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), "row_count", "distinct_ids", "null_amount_rows"
     )
 
