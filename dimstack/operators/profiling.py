@@ -191,13 +191,24 @@ def profile_name_consistency(df: DataFrame, name: str = "branch_name", part: str
     return df.where(~F.coalesce(ok, F.lit(False)))
 
 
-def compare_metrics(computed: DataFrame, expected: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Computed metrics beside expected ones: integers must be equal,
-    fractional expectations within ``tolerance``; a missing metric fails.
-    ``computed`` is ``(metric, computed double)``, ``expected`` is
-    ``(metric, expected double, is_float boolean)``."""
-    j = expected.join(computed, "metric", "left")
-    match = F.when(F.col("computed").isNull(), F.lit(False)).when(
-        F.col("is_float"), F.abs(F.col("computed") - F.col("expected")) < tolerance
-    ).otherwise(F.col("computed") == F.col("expected"))
-    return j.select("metric", "computed", "expected", match.alias("match"))
+def compare_profiles(now: DataFrame, before: DataFrame, tolerance: float = 0.05, errors: float = 3.0) -> DataFrame:
+    """Metrics of two profiles, ``(metric, computed, rows)``, side by side.
+
+    A count has the ``rows`` of its table and is compared by its share of them,
+    so growth of the table alone moves nothing.  Metrics without ``rows`` are
+    compared by value.  One matches if it moved by at most ``tolerance`` times
+    the earlier figure, or if it is a share and moved by at most ``errors``
+    standard errors, as small counts do by chance.  A metric that is missing or
+    NULL on one side only does not match."""
+    def figures(profile: DataFrame, value: str) -> DataFrame:
+        share = safe_divide("computed", "rows")
+        return profile.select("metric", F.col("computed").alias(value), share.alias(f"{value}_share"), F.col("rows").alias(f"{value}_rows"))
+
+    both = figures(before, "expected").join(figures(now, "computed"), "metric", "full")
+    new, old = F.coalesce("computed_share", "computed"), F.coalesce("expected_share", "expected")
+    n, m = F.col("computed_rows"), F.col("expected_rows")
+    pooled = safe_divide(F.col("computed") + F.col("expected"), n + m)
+    error = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.0)) * (safe_divide(F.lit(1.0), n) + safe_divide(F.lit(1.0), m)))
+    allowed = F.greatest(tolerance * F.abs(old), errors * error)
+    match = F.when(new.isNull() | old.isNull(), new.isNull() & old.isNull()).otherwise(F.abs(new - old) <= allowed)
+    return both.select("metric", "computed", "expected", "computed_share", "expected_share", match.alias("match"))

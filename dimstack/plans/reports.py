@@ -648,9 +648,14 @@ def profile_name_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_name_consistency(raw).select("branch_id", "branch_name", "city", "ingestion_ts")
 
 
+#: Columns of the defect profile that don't count rows or keys.
+NOT_COUNTS = ["min_amount", "min_lag_days", "mean_lag_days", "max_lag_days", "share", "parent_has_sentinel"]
+
+
 def defect_profile(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
-    """All defect counts of the raw feeds as ``(metric, computed)``; a metric
-    is named after its feed and the column of the profile that it is from."""
+    """All defect counts of the raw feeds as ``(metric, computed, rows)``; a
+    metric is named after its feed and the column of the profile that it is
+    from.  ``rows`` is the size of the feed, or NULL where nothing is counted."""
     conflicts = profiling.profile_conflicts(customers, "customer_id", ["email", "phone_number", "birth_date", "occupation", "income_band", "kyc_status"])
     currencies = profiling.value_counts(transactions, "currency", F.upper("currency"))
     inactive_customers = _stage_customers(customers).where("customer_status = 'INACTIVE'")
@@ -676,19 +681,19 @@ def defect_profile(transactions: DataFrame, customers: DataFrame, branches: Data
         names = [f.name for f in profile.schema if f.name not in ("table_name", "key_column")]
         pairs = F.array(*[F.struct(F.lit(f"{feed}.{n}").alias("metric"), F.col(n).cast("double").alias("computed")) for n in names])
         out = out.unionByName(profile.select(F.explode(pairs).alias("m")).select("m.*"))
-    return out
+    sizes = profiling.profile_shape([("transactions", transactions), ("customers", customers), ("branches", branches)])
+    counts = ~F.substring_index("metric", ".", -1).isin(NOT_COUNTS)
+    return out.join(sizes, F.substring_index("metric", ".", 1) == F.col("table_name")).select("metric", "computed", F.when(counts, F.col("row_count")).alias("rows"))
 
 
 def compare_profile_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The defect profile of the raw feeds beside that of the same feeds as
     they stood at :data:`TARGET_CUTOFF`, so that a metric that moved since
-    stands out."""
+    stands out.  Counts are compared by their share of the feed."""
     w = _wh(spark, folder)
     feeds = [w.raw_transactions, w.raw_customers, w.raw_branches]
     earlier = defect_profile(*(w.raw_before(f, TARGET_CUTOFF) for f in feeds))
-    fractional = F.col("computed") != F.floor("computed")
-    expected = earlier.select("metric", F.col("computed").alias("expected"), F.coalesce(fractional, F.lit(False)).alias("is_float"))
-    return profiling.compare_metrics(defect_profile(*feeds), expected)
+    return profiling.compare_profiles(defect_profile(*feeds), earlier)
 
 
 # ================================================================ ingestion

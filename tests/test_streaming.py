@@ -57,3 +57,23 @@ def test_late_rows_are_counted(spark, sf001):
     got = daily_arrivals(Warehouse(spark, sf001), feed, scratch_path(spark, "ck"), scratch_path(spark, "late"), raw.schema)
     want = raw.groupBy(F.to_date("ingestion_ts").cast("timestamp_ntz")).agg(F.count(F.lit(1)), F.count_distinct("transaction_id"))
     assert sorted(map(tuple, got.select("window_start", "row_count", "distinct_ids").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_an_upsert_rewrites_only_the_days_of_its_rows(spark, sf001):
+    from dimstack.session import scratch_path
+    from dimstack.streaming.jobs import fact_upsert
+
+    w = Warehouse(spark, sf001)
+    raw, members = w.raw_transactions, (w.dim_customer(), w.dim_branch())
+    feed, checkpoint, state = (scratch_path(spark, name) for name in ("feed", "checkpoint", "fact"))
+    raw.coalesce(1).write.parquet(feed)
+    table = fact_upsert(w, feed, checkpoint, state, *members, raw.schema)
+    before, rows = table.parts(), table.read().count()
+    one = table.read().where("transaction_ts IS NOT NULL").orderBy("transaction_id").first()
+    # The same transaction, delivered again later: made up for this test.
+    again = raw.where(F.col("transaction_id") == one.transaction_id)
+    again.withColumn("ingestion_ts", F.col("ingestion_ts") + F.expr("INTERVAL 400 DAYS")).write.mode("append").parquet(feed)
+    table = fact_upsert(w, feed, checkpoint, state, *members, raw.schema)
+    after = table.parts()
+    assert {day for day in after if after[day] != before.get(day)} == {str(one.transaction_ts.date())}
+    assert table.read().count() == rows
