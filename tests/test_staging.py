@@ -139,3 +139,28 @@ def test_rules_match_a_python_restatement_on_random_rows(spark):
         if status == "SUCCESS" and amount is not None and amount < Decimal(0):
             tags.append("status_amount_conflict")
         assert out[tid] == ("|".join(tags) or None), r
+
+
+def test_only_repeated_keys_are_shuffled_whole(spark):
+    """Keys with one row keep it in place, and the result is that of a full dedup."""
+    from dimstack.operators.dedup import dedup_latest, dedup_mostly_unique, mark_repeated
+
+    rows = [(f"T{i}", v, f"text {i} {v}") for i in range(3000) for v in range(1 + (i % 30 == 0) * 2)] + [(None, 1, "a"), (None, 2, "b")]
+    df = spark.createDataFrame(rows, "k string, v int, t string")
+    order = [F.col("v").desc()]
+    assert sorted(map(str, dedup_mostly_unique(df, "k", order).collect())) == sorted(map(str, dedup_latest(df, "k", order).collect()))
+    marked = mark_repeated(df, "k", "repeated").where("repeated").count()
+    assert 302 <= marked < 330
+    assert dedup_mostly_unique(df.where("v < 0"), "k", order).count() == 0
+
+
+def test_staged_rows_are_not_shuffled_for_their_rate(spark, tmp_path):
+    from dimstack.operators.joins import asof_join
+
+    rates = spark.createDataFrame([("USD", dt.date(2026, 1, 1), 1), ("USD", dt.date(2026, 2, 1), 2)], "currency string, rate_date date, rate int")
+    rates.write.parquet(f"{tmp_path}/rates")
+    rates = spark.read.parquet(f"{tmp_path}/rates")
+    paid = spark.range(1000).selectExpr("id", "'USD' AS currency", "date_add(DATE '2025-12-30', CAST(id AS INT)) AS day")
+    joined = asof_join(paid, rates, ["currency"], "day", "rate_date")
+    assert [r["rate"] for r in joined.orderBy("id").collect()] == [None] * 2 + [1] * 31 + [2] * 967
+    assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
