@@ -48,9 +48,10 @@ def landing_ingest(
     entity: str = "transactions",
     stop_after: int | None = None,
     fail_after_write: bool = False,
+    files_per_batch: int = 2,
 ) -> bool:
-    """Stream landing files (one feed row per file) into the raw table of
-    ``entity``.  Each batch skips paths already in the input raw table or in
+    """Stream landing files (one feed row per file, any number of them in a feed
+    file) into the raw table of ``entity``.  Each batch skips paths already in the input raw table or in
     an earlier batch, parses the rest by header, stamps lineage and writes
     ``out_root/batch_id=<id>``.  Returns True once the feed is exhausted.
 
@@ -59,7 +60,7 @@ def landing_ingest(
     spark = w.spark
     loaded_root = f"{out_root.rstrip('/')}-paths"
     FileSystem(spark, loaded_root).mkdirs(loaded_root)
-    stream = read_feed(spark, feed, LANDING_FEED_SCHEMA, files_per_batch=1)
+    stream = read_feed(spark, feed, LANDING_FEED_SCHEMA, files_per_batch)
     before = cut_lineage(loaded_paths(w.raw_table(entity)))
 
     def process(batch: DataFrame, batch_id: int) -> None:

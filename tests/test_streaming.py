@@ -23,6 +23,24 @@ def test_stream_ingest_equals_batch_ingest(spark, sf001):
     assert len(a) > 0
 
 
+def test_many_landing_files_take_few_batches(spark, sf001):
+    from dimstack.session import scratch_path
+    from dimstack.streaming.feeds import read_batches
+    from dimstack.streaming.jobs import landing_ingest
+
+    w = Warehouse(spark, sf001)
+    # Files made up for this test, each with one transaction.
+    w.landing_files = spark.range(60).selectExpr(
+        "concat('landing/2031/01/01/transactions-000-', id, '.csv') AS path", "timestamp_ntz'2031-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS modified_at",
+        "concat('transaction_id,amount\n', 'T', id, ',1.5\n') AS content",
+    )
+    out = scratch_path(spark, "many_files")
+    assert landing_ingest(w, R._landing_feed(spark, w), scratch_path(spark, "ckpt_many"), out)
+    rows = read_batches(spark, out)
+    assert sorted(r["transaction_id"] for r in rows.collect()) == sorted(f"T{i}" for i in range(60))
+    assert 1 < rows.select("batch_id").distinct().count() <= 4
+
+
 def test_stream_fact_equals_batch_fact(spark, sf001):
     cols = [c for c in R.FACT_COLUMNS if c != "loaded_at"]
     stream = R.stream_fact_upsert(spark, sf001).select(*cols)
