@@ -843,7 +843,7 @@ def restart_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     feed = _landing_feed(spark, w)
     out = scratch_path(spark, "restart_raw")
     ckpt = scratch_path(spark, "ckpt_restart")
-    limit = w.landing_files.count() * 2 + 4
+    limit = LANDING_FEED_FILES * 2 + 4
     for i in range(limit):
         if landing_ingest(w, feed, ckpt, out, stop_after=1, fail_after_write=(i % 2 == 0)):
             break
