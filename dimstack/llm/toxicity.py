@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from dimstack.llm.deobfuscation import Restorer, letter_counts, word_counts
 from dimstack.llm.tables import small_batches, stored
+from dimstack.operators.dedup import mark_possible
 
-#: Labelled documents to learn from at most (chosen by a hash of their id), and
-#: the features kept: those with the largest weights.
-SAMPLE, FEATURES = 20_000, 20_000
+#: The features kept: those with the largest weights.
+FEATURES = 20_000
 #: Toxic documents in which a feature must stand, its least weight, and how
 #: many words of a document count.
 SEEN, WEIGHT, COUNTED = 5, 1.5, 8
@@ -99,21 +99,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``) for toxicity
     as ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks it.
 
-    Other columns are ignored.  At most :data:`SAMPLE` labelled documents are
-    learned from, also the frequent words; the character model sees all texts.  Returns one row per
+    Other columns are ignored.  Weights, frequent words and the curve are learned
+    from all labelled documents; the character model sees all texts.  Returns one row per
     document: ``doc_id``, ``score`` (0 to 1).  A null or empty text scores like
     one without any toxic word; without labels of both kinds all scores are 0.
     An empty table gives no rows."""
     texts = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known_labels = labels.where("toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = known_labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = stored(texts.join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+    # Texts without a label are not shuffled.
+    possible = mark_possible(texts, "doc_id", known_labels, "labelled").where("labelled").drop("labelled")
+    labelled = stored(possible.join(known_labels, "doc_id"), "labelled-texts")
 
-    sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    sizes = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return texts.select("doc_id", F.lit(0.0).alias("score"))
-    restorer = Restorer(letter_counts(texts), word_counts(sample))
-    counts = sample.select("text", "toxic").mapInArrow(_count(restorer), "feature string, toxic int, n long")
+    restorer = Restorer(letter_counts(texts), word_counts(labelled))
+    counts = labelled.select("text", "toxic").mapInArrow(_count(restorer), "feature string, toxic int, n long")
     bad, good = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0))
     counts = counts.groupBy("feature").agg(bad.alias("bad"), good.alias("good")).where(F.col("bad") >= SEEN)
     # Log-ratio of the two shares, less one standard error.
@@ -122,7 +123,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     heavy = counts.where(F.col("weight") >= WEIGHT).orderBy(F.desc("weight"), "feature").limit(FEATURES)
     run = _total(restorer, {row["feature"]: row["weight"] for row in heavy.collect()})
 
-    totals = sample.select("doc_id", "text").mapInArrow(run, "doc_id long, total double").join(sample.select("doc_id", "toxic"), "doc_id")
+    totals = labelled.select("doc_id", "text").mapInArrow(run, "doc_id long, total double").join(labelled.select("doc_id", "toxic"), "doc_id")
     points = totals.groupBy(F.round("total", 1).alias("total"), "toxic").count().collect()  # one for each tenth of a weight
     slope, level = fit_curve(*(np.array([float(row[k]) for row in points]) for k in range(3)))
     score = 1 / (1 + F.exp(-(F.col("total") * slope + level)))
