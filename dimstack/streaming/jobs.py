@@ -117,7 +117,8 @@ def fact_upsert(
         table.replace(fact_rows(spark.createDataFrame([], raw_schema)).withColumn("tx_day", day))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        later = newer_rows(versioned(table.read()), versioned(fact_rows(batch)), "transaction_id", "version")
+        rows = cut_lineage(fact_rows(batch))  # they are read more than once
+        later = newer_rows(versioned(table.read()), versioned(rows), "transaction_id", "version")
         merge_parts(table, cut_lineage(later.drop("version")), "transaction_id", day)
 
     run_available(read_feed(spark, feed, raw_schema, files_per_batch), process, checkpoint)
