@@ -16,7 +16,9 @@ from dimstack.functions.columns import (
     surrogate_key,
     ts_literal,
 )
+from dimstack.operators.dedup import mark_possible
 from dimstack.operators.joins import lookup_key, point_in_time_join
+from dimstack.operators.snapshot import scd_id
 from dimstack.operators.staging import BRANCH_COLUMNS, CUSTOMER_COLUMNS
 
 UNKNOWN_SK = -1
@@ -131,22 +133,41 @@ FACT_COLUMNS = [
 ]
 
 
-def customer_keys(stg: DataFrame, dim_cust: DataFrame) -> DataFrame:
+def customer_keys(stg: DataFrame, dim_cust: DataFrame, opened_at: str | None = None) -> DataFrame:
     """``customer_sk`` of the version valid at each transaction's event time
-    (``-1`` for no match, NULL time or key, sentinels and orphans)."""
+    (``-1`` for no match, NULL time or key, sentinels and orphans).
+
+    ``opened_at`` names the snapshot run that opened most versions.  The key of a
+    customer's only version follows from the id and that run, so transactions of
+    customers that the dimension holds with just this key stay where they are, and
+    only the others are shuffled to look theirs up.  ``stg`` is then read more than
+    once."""
     versions = dim_cust.where(F.col("customer_sk") != UNKNOWN_SK)
-    return point_in_time_join(
-        stg, versions, "customer_id", "transaction_ts", "valid_from", "valid_to", ["customer_sk"], {"customer_sk": UNKNOWN_SK}
-    )
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        return point_in_time_join(
+            rows, versions, "customer_id", "transaction_ts", "valid_from", "valid_to", ["customer_sk"], {"customer_sk": UNKNOWN_SK}
+        )
+
+    if opened_at is None:
+        return look_up(stg)
+    key = surrogate_int(scd_id(F.col("customer_id"), ts_literal(opened_at)))
+    always = (F.col("valid_from") == ts_literal(FLOOR_TS)) & F.col("valid_to").isNull() & (F.col("customer_sk") == key)
+    plain = versions.groupBy("customer_id").agg(F.count("*").alias("n"), F.count_if(always).alias("plain")).where("n = 1 AND plain = 1")
+    others = stg.select("customer_id").distinct().join(plain, "customer_id", "left_anti")
+    marked = mark_possible(stg, "customer_id", others, "__other")
+    known = F.when(F.col("transaction_ts") >= ts_literal(FLOOR_TS), key).otherwise(F.lit(UNKNOWN_SK))
+    kept = marked.where("NOT __other").withColumn("customer_sk", known)
+    return kept.unionByName(look_up(marked.where("__other"))).drop("__other")
 
 
 def fact_transactions(stg: DataFrame, dim_cust: DataFrame, dim_br: DataFrame, as_of: str,
                       date_start: str = "2020-01-01", date_end: str = "2030-12-31",
-                      carry: Sequence[str] = (), day: str | None = None) -> DataFrame:
+                      carry: Sequence[str] = (), day: str | None = None, opened_at: str | None = None) -> DataFrame:
     """One fact row per staged transaction, never dropping one.
 
-    Keys: ``customer_sk`` by point-in-time join; ``branch_sk`` by exact
-    lookup (broadcast after a size check); ``date_sk`` and ``rate_sk``
+    Keys: ``customer_sk`` by :func:`customer_keys`, which takes ``opened_at``;
+    ``branch_sk`` by exact lookup (broadcast after a size check); ``date_sk`` and ``rate_sk``
     computed from the date and the as-of rate already attached in staging,
     which is the same key the date and rate dimensions hold, without a
     join.  ``transaction_pk`` hashes the id with the change time.  Staged
@@ -155,7 +176,7 @@ def fact_transactions(stg: DataFrame, dim_cust: DataFrame, dim_br: DataFrame, as
     With ``day``, a last column of that name holds the event day, and the rows are
     dealt out by it for a table kept by day.  Columns that follow from others are
     computed after that, so they are not shuffled."""
-    with_c = customer_keys(stg, dim_cust)
+    with_c = customer_keys(stg, dim_cust, opened_at)
     with_b = lookup_key(with_c, dim_br.where(F.col("branch_sk") != UNKNOWN_SK), "branch_id", "branch_sk")
     if day is not None:
         with_b = with_b.withColumn(day, F.to_date("transaction_ts")).hint("rebalance", day)

@@ -218,7 +218,7 @@ def dedup_customers(raw: DataFrame) -> DataFrame:
         F.col("ingestion_ts").desc_nulls_last(),
         *text_desc_nulls_last([F.col(c) for c in rest]),
     ]
-    return dedup_latest(raw, "customer_id", order)
+    return dedup_mostly_unique(raw, "customer_id", order)
 
 
 def type_customers(raw: DataFrame) -> DataFrame:
@@ -256,7 +256,7 @@ def stage_customers(raw: DataFrame) -> DataFrame:
         F.col("ingestion_ts").desc_nulls_last(),
         *text_desc_nulls_last([F.col(c) for c in rest]),
     ]
-    return dedup_latest(typed, "customer_id", order)
+    return dedup_mostly_unique(typed, "customer_id", order)
 
 
 # -------------------------------------------------------------------- branches

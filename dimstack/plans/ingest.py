@@ -118,7 +118,8 @@ def daily_build(w: Warehouse, root: str, files: DataFrame | None = None) -> dict
     for name, df in built.items():
         out[name] = publish_table(df, f"{root}/{name}")
     stg_stored = publish_table(stg_t, f"{root}/stg_transactions")
-    fact = dims.fact_transactions(stg_stored, out["dim_customer"], out["dim_branch"], w.as_of, DATE_START, DATE_END, day="tx_day")
+    fact = dims.fact_transactions(stg_stored, out["dim_customer"], out["dim_branch"], w.as_of, DATE_START, DATE_END,
+                                  day="tx_day", opened_at=w.as_of)
     out["fact"] = publish_table(fact, f"{root}/fact_transactions", "tx_day", cluster_by=["customer_sk", "branch_sk"], spread=False).drop("tx_day")
     q = quarantine_rows(stg_stored, w.as_of)
     out["quarantine"] = publish_table(q, f"{root}/transactions_rejected", "rejected_day",

@@ -98,7 +98,10 @@ class StoredWarehouse:
         def changed(name: str) -> DataFrame:
             return staged if bounds[name] is None else staged.where(F.col("updated_at") >= bounds[name])
 
-        fact = dims.fact_transactions(changed("fact_transactions"), models["dim_customer"], models["dim_branch"], run_ts, DATE_START, DATE_END)
+        fact = dims.fact_transactions(
+            changed("fact_transactions"), models["dim_customer"], models["dim_branch"], run_ts, DATE_START, DATE_END,
+            opened_at=None if old else run_ts,
+        )
         for name, rows in (("fact_transactions", fact), ("transactions_rejected", quarantine_rows(changed("transactions_rejected"), run_ts))):
             table = self._merge(name, old.get(name), rows)
             new[name] = table.version

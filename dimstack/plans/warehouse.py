@@ -149,6 +149,7 @@ class Warehouse:
             DATE_END,
             carry,
             day,
+            HISTORY_RUN,
         )
 
     def _build_key(self) -> tuple:

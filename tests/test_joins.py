@@ -1,8 +1,14 @@
 import datetime as dt
 import random
+from unittest import mock
 
+from pyspark.sql import functions as F
 
 from dimstack.operators import joins as J
+from dimstack.operators.dimensions import customer_keys, dim_customer
+from dimstack.operators.joins import point_in_time_join
+from dimstack.operators.snapshot import scd_id
+from dimstack.operators.staging import CUSTOMER_COLUMNS
 
 
 def test_asof_matches_brute_force(spark):
@@ -73,3 +79,32 @@ def test_fanout_audit_counts_products(spark):
     br = spark.createDataFrame([("B1",), ("B1",), ("B1",)], "branch_id string")
     r = J.join_fanout_audit(facts, [(cust, "customer_id"), (br, "branch_id")]).collect()[0]
     assert (r.raw_transactions, r.after_inner_join, r.net_delta) == (3, 2 * 3 + 1 * 3, 6)
+
+
+def test_customer_keys_of_plain_customers_are_not_looked_up(spark):
+    """Given the run that opened most versions, keys are as without it, and only
+    transactions of customers with another history reach the join."""
+    run, later = "2026-01-01 00:00:00", "2026-03-01 00:00:00"
+    ids = [f"C{i:03d}" for i in range(200)]
+    versions = [(c, run, None) for c in ids] + [("changed", run, later), ("changed", later, None), ("new", later, None), ("gone", run, later)]
+    history = spark.createDataFrame(versions, "customer_id string, f string, t string").select(
+        "customer_id", *[F.lit(None).cast("string").alias(c) for c in CUSTOMER_COLUMNS[1:]],
+        F.to_timestamp_ntz("f").alias("valid_from"), F.to_timestamp_ntz("t").alias("valid_to"),
+    ).withColumn("scd_id", scd_id(F.col("customer_id"), F.col("valid_from")))
+    dim = dim_customer(history).localCheckpoint()
+    times = ["1899-12-31 00:00:00", "2025-05-01 00:00:00", "2026-03-01 00:00:00", None]
+    rows = [(c, t) for c in [*ids, "changed", "new", "gone", "unknown", None] for t in times]
+    stg = spark.createDataFrame(rows, "customer_id string, t string").select("customer_id", F.to_timestamp_ntz("t").alias("transaction_ts"))
+    got, want = customer_keys(stg, dim, run), customer_keys(stg, dim)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.where("customer_sk != -1").count() == 2 * 200 + 2 + 2 + 1
+
+    reached = []
+
+    def look_up(facts, *args):
+        reached.extend(r.customer_id for r in facts.select("customer_id").distinct().collect())
+        return point_in_time_join(facts, *args)
+
+    with mock.patch("dimstack.operators.dimensions.point_in_time_join", look_up):
+        customer_keys(stg, dim, run)
+    assert {"changed", "new", "gone", "unknown", None} <= set(reached) and len(reached) < 20
