@@ -58,10 +58,13 @@ class StoredWarehouse:
         return self.spark.read.parquet(path)
 
     def _merge(self, name: str, version: str | None, rows: DataFrame) -> PartedTable:
+        """Merge ``rows`` into a stored table.  A new table takes them as they are;
+        if they hold its day already, they are dealt out by it."""
         table, (day, from_col) = self.by_day(name, version), BY_DAY[name]
-        rows = self.w.materialize(rows, f"{name}_delta")
         if table.exists():
-            merge_parts(table, rows, "transaction_id", F.to_date(from_col))
+            merge_parts(table, self.w.materialize(rows, f"{name}_delta"), "transaction_id", F.to_date(from_col))
+        elif day in rows.columns:
+            table.replace(rows, spread=False)
         else:
             table.replace(rows.withColumn(day, F.to_date(from_col)))
         return table
@@ -100,7 +103,7 @@ class StoredWarehouse:
 
         fact = dims.fact_transactions(
             changed("fact_transactions"), models["dim_customer"], models["dim_branch"], run_ts, DATE_START, DATE_END,
-            opened_at=None if old else run_ts,
+            day=None if old else BY_DAY["fact_transactions"][0], opened_at=None if old else run_ts,
         )
         for name, rows in (("fact_transactions", fact), ("transactions_rejected", quarantine_rows(changed("transactions_rejected"), run_ts))):
             table = self._merge(name, old.get(name), rows)
