@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimstack.functions.columns import ts_literal
+from dimstack.operators.dedup import mark_repeated
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -25,6 +26,15 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
     )
 
 
+def possibly_repeated(df: DataFrame, col: str) -> DataFrame:
+    """``col`` of every row whose value another row has too, and of a few others.
+
+    Values are compared by a hash, which is all that is shuffled of a long key.
+    ``df`` is read twice, so it should be stored."""
+    hashed = df.where(F.col(col).isNotNull()).select(col, F.xxhash64(F.col(col)).alias("__hash"))
+    return mark_repeated(hashed, "__hash", "__met").where("__met").select(col)
+
+
 def check_not_null(df: DataFrame, cols: Sequence[str], id_col: str) -> DataFrame:
     """``(column_name, id)`` for every row and required column that is NULL
     (one pass: each row yields the names of its NULL columns)."""
@@ -218,7 +228,7 @@ def run_checks(tables: dict[str, DataFrame], suite: Sequence[Test], as_of: str)
             parts.append(wide.select(stack.alias("s")).select("s.*"))
         for t in tests:
             if t.kind == "unique":
-                f = check_unique(df, t.column).agg(F.count(F.lit(1)).alias("failures"))
+                f = check_unique(possibly_repeated(df, t.column), t.column).agg(F.count(F.lit(1)).alias("failures"))
             elif t.kind == "relationships":
                 f = check_relationships(df, t.column, tables[t.arg], t.column).agg(F.count(F.lit(1)).alias("failures"))
             elif t.kind == "invariant":

@@ -53,3 +53,12 @@ def test_row_count_in_range(spark):
 def test_declared_suite_has_71_tests():
     suite = K.declared_suite()
     assert len(suite) == 71 and len({t.name for t in suite}) == 71
+
+
+def test_uniqueness_is_tested_on_few_rows(spark):
+    df = spark.range(3000).selectExpr("IF(id < 20, 'twice' || id % 10, IF(id < 30, NULL, 'k' || id)) AS id")
+    left = K.possibly_repeated(df, "id").localCheckpoint()
+    assert left.count() < 100
+    assert sorted(map(tuple, K.check_unique(left, "id").collect())) == [(f"twice{i}", 2) for i in range(10)]
+    suite = [K.Test("t", "id", "unique")]
+    assert K.run_checks({"t": df}, suite, "2026-06-03 12:00:00").first()["failures"] == 10
