@@ -29,9 +29,9 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
 def possibly_repeated(df: DataFrame, col: str) -> DataFrame:
     """``col`` of every row whose value another row has too, and of a few others.
 
-    Values are compared by a hash, which is all that is shuffled of a long key.
-    ``df`` is read twice, so it should be stored."""
-    hashed = df.where(F.col(col).isNotNull()).select(col, F.xxhash64(F.col(col)).alias("__hash"))
+    Values are compared by 40 bits of a hash, which is all that is shuffled of a long
+    key.  ``df`` is read twice, so it should be stored."""
+    hashed = df.where(F.col(col).isNotNull()).select(col, F.shiftrightunsigned(F.xxhash64(F.col(col)), 24).alias("__hash"))
     return mark_repeated(hashed, "__hash", "__met").where("__met").select(col)
 
 

@@ -16,7 +16,7 @@ from dimstack.functions.columns import (
     surrogate_key,
     ts_literal,
 )
-from dimstack.operators.dedup import mark_possible
+from dimstack.operators.dedup import mark_possible, mark_repeated
 from dimstack.operators.joins import lookup_key, point_in_time_join
 from dimstack.operators.snapshot import scd_id
 from dimstack.operators.staging import BRANCH_COLUMNS, CUSTOMER_COLUMNS
@@ -93,12 +93,16 @@ def dim_exchange_rate(seed: DataFrame) -> DataFrame:
 
 def floor_first_version(history: DataFrame, key: str = "customer_id", valid_from: str = "valid_from", floor: str = FLOOR_TS) -> DataFrame:
     """Open each key's earliest version back to ``floor`` so that facts
-    older than the first snapshot still find a version."""
-    w = Window.partitionBy(key)
-    return history.withColumn(
-        valid_from,
-        F.when(F.col(valid_from) == F.min(valid_from).over(w), ts_literal(floor)).otherwise(F.col(valid_from)),
-    )
+    older than the first snapshot still find a version.
+
+    Only versions of keys that have several are shuffled.  ``history`` is read
+    twice, so it should be stored."""
+    marked = mark_repeated(history, key, "__several")
+    start = F.col(valid_from)
+    only = marked.where("NOT __several").withColumn(valid_from, F.when(start.isNotNull(), ts_literal(floor)))
+    first = F.min(valid_from).over(Window.partitionBy(key))
+    several = marked.where("__several").withColumn(valid_from, F.when(start == first, ts_literal(floor)).otherwise(start))
+    return only.unionByName(several).drop("__several")
 
 
 DIM_CUSTOMER_COLUMNS = ["customer_sk", *CUSTOMER_COLUMNS, "valid_from", "valid_to", "is_current", "scd_id"]

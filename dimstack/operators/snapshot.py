@@ -36,6 +36,13 @@ def latest_run(history: DataFrame) -> object:
     return r
 
 
+def main_run(history: DataFrame) -> str | None:
+    """The run that opened most versions (None for an empty history)."""
+    runs = history.groupBy(F.date_format("valid_from", TS_TEXT_FORMAT).alias("run")).count()
+    row = runs.where(F.col("run").isNotNull()).orderBy(F.desc("count"), "run").first()
+    return row["run"] if row else None
+
+
 def scd2_snapshot(
     history: DataFrame,
     current: DataFrame,

@@ -17,7 +17,7 @@ from dimstack.operators import checks
 from dimstack.operators import dimensions as dims
 from dimstack.operators.incremental import lookback_bound, watermark
 from dimstack.operators.restatement import changed_rate_ranges, restate_amounts
-from dimstack.operators.snapshot import CUSTOMER_CHECK_COLS, empty_history, scd2_snapshot
+from dimstack.operators.snapshot import CUSTOMER_CHECK_COLS, empty_history, main_run, scd2_snapshot
 from dimstack.operators.staging import CUSTOMER_COLUMNS, quarantine_rows, stage_branches, stage_customers, stage_transactions
 from dimstack.plans.ingest import RawStore, load_files
 from dimstack.plans.warehouse import DATE_END, DATE_START, Warehouse
@@ -103,7 +103,7 @@ class StoredWarehouse:
 
         fact = dims.fact_transactions(
             changed("fact_transactions"), models["dim_customer"], models["dim_branch"], run_ts, DATE_START, DATE_END,
-            day=None if old else BY_DAY["fact_transactions"][0], opened_at=None if old else run_ts,
+            day=None if old else BY_DAY["fact_transactions"][0], opened_at=main_run(history),
         )
         for name, rows in (("fact_transactions", fact), ("transactions_rejected", quarantine_rows(changed("transactions_rejected"), run_ts))):
             table = self._merge(name, old.get(name), rows)

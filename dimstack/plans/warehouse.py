@@ -113,7 +113,8 @@ class Warehouse:
         if history is not None:
             return dims.dim_customer(history)
         if "_dim_customer" not in self.__dict__:
-            self._dim_customer = self.materialize(dims.dim_customer(self.customer_history()), "dim_customer")
+            history = self.materialize(self.customer_history(), "customer_history")
+            self._dim_customer = self.materialize(dims.dim_customer(history), "dim_customer")
         return self._dim_customer
 
     def dim_branch(self, raw: DataFrame | None = None) -> DataFrame:

@@ -1,8 +1,11 @@
 import datetime as dt
+from unittest import mock
 
 from pyspark.sql import functions as F
 
-from dimstack.operators.snapshot import empty_history, replay_snapshots, scd2_snapshot
+from dimstack.operators.dedup import mark_repeated
+from dimstack.operators.dimensions import floor_first_version
+from dimstack.operators.snapshot import empty_history, main_run, replay_snapshots, scd2_snapshot
 
 COLS = ["k", "email", "city"]
 SCHEMA = "k string, email string, city string"
@@ -84,3 +87,30 @@ def test_replay_equals_run_by_run(spark):
     a = nsorted(((r.k, r.email, r.city, r.scd_id, r.valid_from, r.valid_to) for r in got.collect()))
     b = nsorted(((r.k, r.email, r.city, r.scd_id, r.valid_from, r.valid_to) for r in hist.collect()))
     assert a == b
+
+
+def test_only_keys_with_several_versions_are_compared(spark):
+    """The earliest version of each key opens at the floor, and most keys take no part
+    in the search for it."""
+    day = [f"2026-01-0{i} 00:00:00" for i in range(1, 4)]
+    rows = [(f"C{i}", day[0]) for i in range(2000)] + [("twice", day[1]), ("twice", day[2]), ("tied", day[1]), ("tied", day[1]), ("open", None)]
+    history = spark.createDataFrame(rows, "customer_id string, f string").select("customer_id", F.to_timestamp_ntz("f").alias("valid_from"))
+    seen = []
+
+    def marked(*args):
+        out = mark_repeated(*args)
+        seen.append(out.where(args[2]).count())
+        return out
+
+    with mock.patch("dimstack.operators.dimensions.mark_repeated", marked):
+        got = floor_first_version(history).select("customer_id", F.col("valid_from").cast("string").alias("f")).collect()
+    floor = "1900-01-01 00:00:00"
+    others = [("open", None), ("tied", floor), ("tied", floor), ("twice", floor), ("twice", day[2])]
+    assert sorted((tuple(r) for r in got), key=str) == sorted([(f"C{i}", floor) for i in range(2000)] + others, key=str)
+    assert 4 <= seen[0] < 50
+
+
+def test_main_run_opened_most_versions(spark):
+    history = spark.sql("SELECT explode(array(1, 2, 2, 3, NULL, NULL, NULL)) AS d").select(F.expr("make_timestamp_ntz(2026, 1, d, 12, 0, 0)").alias("valid_from"))
+    assert main_run(history) == "2026-01-02 12:00:00"
+    assert main_run(history.where("false")) is None
