@@ -20,12 +20,15 @@ BREAK = "\r\n\r\n"
 LEVELS = (16, 24, 32)
 
 
-def write_warc(pages: DataFrame, path: str) -> None:
+def write_warc(pages: DataFrame, path: str, compression: str = "none") -> None:
     """Write pages as WARC ``resource`` records to the new folder ``path``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
     ignored, and a null counts as empty.  The bytes of a page stay as they are.
-    An empty table gives files without records."""
+    An empty table gives files without records.
+
+    With ``compression="gzip"`` each file is one gzip stream, which takes less
+    disk but is read from its start, by one task."""
     html = F.coalesce("html", F.lit(""))
     parts = [
         F.lit(VERSION + "WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
@@ -38,13 +41,14 @@ def write_warc(pages: DataFrame, path: str) -> None:
         html,
         F.lit(BREAK[:-1]),  # the writer ends each row with a line feed
     ]
-    pages.select(F.concat(*parts).alias("value")).write.text(path)
+    pages.select(F.concat(*parts).alias("value")).write.text(path, compression=compression)
 
 
 def _parts(spark: SparkSession, path: str) -> DataFrame:
     """The text between record boundaries, read in parallel also within a
-    file.  Names of files lose the id that differs between two writes."""
-    name = F.regexp_replace(F.element_at(F.split("_metadata.file_path", "/"), -1), r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}-c\d+", "")
+    file that isn't compressed.  Names of files lose what differs between two
+    writes: an id, and the ending of compressed ones."""
+    name = F.regexp_replace(F.element_at(F.split("_metadata.file_path", "/"), -1), r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}-c\d+|\.gz$", "")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return spark.read.option("lineSep", BREAK + VERSION).text(path).select(name.alias("file"), place.alias("place"), "value")
 
@@ -54,7 +58,7 @@ def _header(name: str) -> Column:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the uncompressed WARC 1.1 files in ``path``: ``file``,
+    """Records of the WARC 1.1 files in ``path``, as they are or as gzip: ``file``,
     ``record_id``, ``url``, ``payload`` (bytes), ``complete``.
 
     A record is complete if its payload is as long as its header says.  One

@@ -38,3 +38,18 @@ def test_archive_round_trip_and_audit(spark, tmp_path):
     assert [(r.record_id, r.damage) for r in audit_replicas(spark, a, b).collect()] == [("<urn:page:123>", "changed")]
     assert audit_replicas(spark, a, a).count() == 0
     assert {r.damage for r in audit_replicas(spark, a, c).collect()} == {"missing"}
+
+
+def test_compressed_archives_hold_the_same_records(spark, tmp_path):
+    table = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>\r\n" * 50) for i in range(200)], "page_id long, url string, html string").coalesce(2)
+    # One page changed for the test, at the same length.
+    damaged = table.withColumn("html", F.when(F.col("page_id") == 123, F.overlay("html", F.lit("q"), 2, 1)).otherwise(F.col("html")))
+    plain, packed, other = (str(tmp_path / x) for x in ("plain", "packed", "other"))
+    write_warc(table, plain)
+    write_warc(table, packed, compression="gzip")
+    write_warc(damaged, other, compression="gzip")
+    assert sorted(read_warc(spark, packed).collect()) == sorted(read_warc(spark, plain).collect())
+    assert audit_replicas(spark, plain, packed).count() == 0
+    assert audit_replicas(spark, packed, other).collect() == audit_replicas(spark, plain, other).collect() != []
+    sizes = [sum(f.stat().st_size for f in (tmp_path / x).glob("part-*")) for x in ("plain", "packed")]
+    assert sizes[1] < sizes[0] / 2
